@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "linewise", **conf:
     settings = {
         **JOB_CONF,
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
