@@ -104,13 +104,13 @@ def label_to_date(label: Column | str, as_of: Column | str) -> Column:
     day_num = F.regexp_extract(lab, m, 2)
     from_label = F.try_to_date(
         F.concat_ws("-", F.year(as_of_c).cast("string"), month_num.cast("string"), day_num),
-        F.lit("yyyy-M-d"),
+        "yyyy-M-d",
     )
     return (
         F.when(lab == "TODAY", as_of_c)
         .when(lab == "TOMORROW", F.date_add(as_of_c, 1))
         .when(lab.rlike(m), from_label)
-        .when(lab.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(lab, F.lit("yyyy-MM-dd")))
+        .when(lab.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(lab, "yyyy-MM-dd"))
     )
 
 
