@@ -387,7 +387,7 @@ def feed_rejects(payloads: DataFrame) -> DataFrame:
     """Every record that cannot be used, with its feed and reason, plus unreadable documents."""
     score_docs = scoreboard_documents(payloads)
     sched_docs = schedule_documents(payloads)
-    book = sportsbook_pages(payloads).cache()
+    book = sportsbook_pages(payloads)
     board = leaderboard_pages(payloads)
     parts = [
         _bad_documents(score_docs, F.col("doc").isNotNull()),
@@ -422,9 +422,9 @@ def feed_profile(payloads: DataFrame) -> DataFrame:
     sched = schedule_documents(payloads).select(
         "payload_id", F.coalesce(F.size("doc.dates"), F.lit(0)).alias("sections")
     )
-    book = sportsbook_pages(payloads).cache()
+    book = sportsbook_pages(payloads)
     book_sections = book.select("payload_id", F.size("tables").alias("sections"))
-    board = leaderboard_pages(payloads).cache()
+    board = leaderboard_pages(payloads)
     board_sections = board.select(
         "payload_id", F.when(F.col("has_table"), 1).otherwise(0).alias("sections")
     )

@@ -33,3 +33,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files directly under ``path``."""
+    fsys, jpath = _fs_and_path(spark, path)
+    if not fsys.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fsys.listStatus(jpath) if st.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fsys, jpath = _fs_and_path(spark, path)
+    stream = fsys.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
