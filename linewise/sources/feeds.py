@@ -383,12 +383,26 @@ def _bad_documents(docs: DataFrame, readable: F.Column) -> DataFrame:
     )
 
 
-def feed_rejects(payloads: DataFrame) -> DataFrame:
-    """Every record that cannot be used, with its feed and reason, plus unreadable documents."""
+def parsed_pages(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sportsbook and leaderboard pages, each document parsed once and kept for reuse.
+
+    The caller owns the returned persisted frames and unpersists them when done.
+    """
+    return sportsbook_pages(payloads).persist(), leaderboard_pages(payloads).persist()
+
+
+def feed_rejects(
+    payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
+) -> DataFrame:
+    """Every record that cannot be used, with its feed and reason, plus unreadable documents.
+
+    ``book`` and ``board`` are already parsed pages (see ``parsed_pages``); without them the
+    HTML documents are parsed by this plan.
+    """
     score_docs = scoreboard_documents(payloads)
     sched_docs = schedule_documents(payloads)
-    book = sportsbook_pages(payloads)
-    board = leaderboard_pages(payloads)
+    book = book if book is not None else sportsbook_pages(payloads)
+    board = board if board is not None else leaderboard_pages(payloads)
     parts = [
         _bad_documents(score_docs, F.col("doc").isNotNull()),
         _record_rejects(scoreboard_records(payloads)),
@@ -413,8 +427,10 @@ def _counts(records: DataFrame) -> DataFrame:
     )
 
 
-def feed_profile(payloads: DataFrame) -> DataFrame:
-    """Per document: sections found, records, accepted and rejected."""
+def feed_profile(
+    payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
+) -> DataFrame:
+    """Per document: sections found, records, accepted and rejected (pages as in ``feed_rejects``)."""
     docs = distinct_payloads(payloads).select("payload_id", "run_id", "feed", "fetched_at")
     score = scoreboard_documents(payloads).select(
         "payload_id", F.when(F.col("doc").isNotNull(), 1).otherwise(0).alias("sections")
@@ -422,9 +438,9 @@ def feed_profile(payloads: DataFrame) -> DataFrame:
     sched = schedule_documents(payloads).select(
         "payload_id", F.coalesce(F.size("doc.dates"), F.lit(0)).alias("sections")
     )
-    book = sportsbook_pages(payloads)
+    book = book if book is not None else sportsbook_pages(payloads)
     book_sections = book.select("payload_id", F.size("tables").alias("sections"))
-    board = leaderboard_pages(payloads)
+    board = board if board is not None else leaderboard_pages(payloads)
     board_sections = board.select(
         "payload_id", F.when(F.col("has_table"), 1).otherwise(0).alias("sections")
     )
