@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linewise import schemas
 from linewise.functions import columns as C
@@ -60,12 +61,26 @@ def _snapshot_time(fetched_at: str = "fetched_at") -> F.Column:
 # ---- scoreboard (NFL JSON) -------------------------------------------------------------
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_json(body: F.Column, schema: StructType) -> F.Column:
+    """Parse a JSON document with a declared schema; NULL when the text is not valid JSON.
+
+    In permissive mode a malformed document still yields a struct (of NULLs), so the raw
+    text is captured in a corrupt-record field and such documents become NULL.
+    """
+    with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
+    parsed = F.from_json(body, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+
+
 def scoreboard_documents(payloads: DataFrame) -> DataFrame:
     """Scoreboard documents parsed with the declared schema; ``doc`` is NULL if unreadable."""
     docs = distinct_payloads(payloads, ["scoreboard"])
     return docs.select(
         "run_id", "feed", "payload_id", "fetched_at",
-        F.from_json("body", schemas.SCOREBOARD_JSON).alias("doc"),
+        parse_json(F.col("body"), schemas.SCOREBOARD_JSON).alias("doc"),
     )
 
 
@@ -142,7 +157,7 @@ def schedule_documents(payloads: DataFrame) -> DataFrame:
     docs = distinct_payloads(payloads, ["schedule"])
     return docs.select(
         "run_id", "feed", "payload_id", "fetched_at",
-        F.from_json("body", schemas.SCHEDULE_JSON).alias("doc"),
+        parse_json(F.col("body"), schemas.SCHEDULE_JSON).alias("doc"),
     )
 
 
