@@ -442,6 +442,46 @@ def _counts(records: DataFrame) -> DataFrame:
     )
 
 
+def _named(name: F.Column) -> F.Column:
+    return F.coalesce(C.trim_ws(name) != "", F.lit(False))
+
+
+def sportsbook_page_counts(pages: DataFrame) -> DataFrame:
+    """Per page, from its parsed tables in one projection: tables, row pairs (an odd last
+    row counts as one) and accepted pairs (both rows name a team)."""
+
+    def pair_starts(rows: F.Column) -> F.Column:
+        return F.when(F.size(rows) > 0, F.sequence(F.lit(0), F.size(rows) - 1, F.lit(2))).otherwise(
+            F.array().cast("array<int>")
+        )
+
+    def accepted_pairs(t: F.Column) -> F.Column:
+        rows = t["rows"]
+        ok = F.filter(
+            pair_starts(rows),
+            lambda i: (i + 1 < F.size(rows)) & _named(rows[i]["name"]) & _named(rows[i + 1]["name"]),
+        )
+        return F.size(ok)
+
+    tables = F.col("tables")
+    return pages.select(
+        "payload_id",
+        F.size(tables).alias("sections"),
+        F.aggregate(tables, F.lit(0), lambda acc, t: acc + F.size(pair_starts(t["rows"]))).alias("records"),
+        F.aggregate(tables, F.lit(0), lambda acc, t: acc + accepted_pairs(t)).alias("accepted"),
+    )
+
+
+def leaderboard_page_counts(pages: DataFrame) -> DataFrame:
+    """Per page: whether a table was found, its body rows and rows with at least 29 cells."""
+    return pages.select(
+        "payload_id",
+        F.when(F.col("has_table"), 1).otherwise(0).alias("sections"),
+        F.size("rows").alias("records"),
+        F.size(F.filter("rows", lambda r: F.size(r["cells"]) >= 29)).alias("accepted"),
+    )
+
+
 def feed_profile(
     payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
 ) -> DataFrame:
@@ -454,20 +494,13 @@ def feed_profile(
         "payload_id", F.coalesce(F.size("doc.dates"), F.lit(0)).alias("sections")
     )
     book = book if book is not None else sportsbook_pages(payloads)
-    book_sections = book.select("payload_id", F.size("tables").alias("sections"))
     board = board if board is not None else leaderboard_pages(payloads)
-    board_sections = board.select(
-        "payload_id", F.when(F.col("has_table"), 1).otherwise(0).alias("sections")
-    )
-    sections = score.unionByName(sched).unionByName(book_sections).unionByName(board_sections)
-    records = (
-        _counts(scoreboard_records(payloads))
-        .unionByName(_counts(schedule_records(payloads)))
-        .unionByName(_counts(sportsbook_records(book.filter(F.col("feed") == "nfl_sportsbook"), "NFL")))
-        .unionByName(_counts(sportsbook_records(book.filter(F.col("feed") == "mlb_sportsbook"), "MLB")))
-        .unionByName(_counts(leaderboard_records(board)))
-    )
-    out = docs.join(sections, "payload_id", "left").join(records, "payload_id", "left")
+    html = sportsbook_page_counts(book).unionByName(leaderboard_page_counts(board))
+    sections = score.unionByName(sched)
+    records = _counts(scoreboard_records(payloads)).unionByName(_counts(schedule_records(payloads)))
+    json_part = sections.join(records, "payload_id", "left")
+    per_doc = json_part.unionByName(html)
+    out = docs.join(per_doc, "payload_id", "left")
     return out.select(
         "payload_id", "run_id", "feed", "fetched_at",
         F.coalesce(F.col("sections"), F.lit(0)).cast("int").alias("sections"),
