@@ -215,3 +215,68 @@ SELECT sport, CAST(isodow(timezone('UTC', updated_at)) AS INT) AS weekday,
        CAST(hour(timezone('UTC', updated_at)) AS INT) AS hour, count(*) AS snapshots
 FROM odds WHERE updated_at IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def closing_line_value(spark: SparkSession, root: str) -> DataFrame:
+    """How each provider's earlier prices compare with the game's closing line.
+
+    The closing line is the game's latest snapshot across providers. For every other
+    snapshot pricing the home side, ``clv_home`` is the closing implied home probability
+    minus the snapshot's: positive means the snapshot offered the home side a better price
+    than it closed at. Summarised per sport and provider.
+    """
+    odds = tables.odds(spark, root)
+    close = latest_odds(odds).select(
+        *GAME_KEY, F.col("id").alias("close_id"), implied_probability("moneyline_home").alias("p_close")
+    ).filter(F.col("p_close").isNotNull())
+    snaps = odds.select(*GAME_KEY, "id", "provider", implied_probability("moneyline_home").alias("p_home"))
+    joined = snaps.filter(F.col("p_home").isNotNull()).join(close, GAME_KEY)
+    rows = joined.filter(F.col("id") != F.col("close_id")).select(
+        "sport", "provider", (F.col("p_close") - F.col("p_home")).alias("clv_home")
+    )
+    return rows.groupBy("sport", "provider").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("clv_home").alias("avg_clv_home"),
+        F.avg((F.col("clv_home") > 0).cast("double")).alias("share_better_than_close"),
+    )
+
+
+CLOSING_LINE_VALUE_SQL = f"""
+WITH c AS (
+  SELECT sport, game_id, id AS close_id, {_implied_sql('moneyline_home')} AS p_close
+  FROM (SELECT *, row_number() OVER (PARTITION BY sport, game_id ORDER BY updated_at DESC, id DESC) AS rn
+        FROM odds) WHERE rn = 1),
+s AS (SELECT sport, game_id, id, provider, {_implied_sql('moneyline_home')} AS p_home FROM odds)
+SELECT s.sport, s.provider, count(*) AS snapshots, avg(c.p_close - s.p_home) AS avg_clv_home,
+       avg(CASE WHEN c.p_close - s.p_home > 0 THEN 1.0 ELSE 0.0 END) AS share_better_than_close
+FROM s JOIN c USING (sport, game_id)
+WHERE s.p_home IS NOT NULL AND c.p_close IS NOT NULL AND s.id <> c.close_id
+GROUP BY s.sport, s.provider
+"""
+
+
+def provider_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Games whose providers' latest lines disagree: range of no-vig home probabilities."""
+    latest = latest_odds(tables.odds(spark, root), by_provider=True)
+    ph = implied_probability("moneyline_home")
+    pa = implied_probability("moneyline_away")
+    fair = latest.select(*GAME_KEY, (ph / (ph + pa)).alias("fair_home")).filter(F.col("fair_home").isNotNull())
+    agg = fair.groupBy(*GAME_KEY).agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.min("fair_home").alias("min_fair_home"),
+        F.max("fair_home").alias("max_fair_home"),
+    )
+    return agg.filter(F.col("providers") >= 2).withColumn(
+        "disagreement", F.col("max_fair_home") - F.col("min_fair_home")
+    )
+
+
+PROVIDER_DISAGREEMENT_SQL = f"""
+WITH l AS ({_PROVIDER_LATEST}),
+f AS (SELECT sport, game_id,
+        ({_implied_sql('moneyline_home')}) / (({_implied_sql('moneyline_home')}) + ({_implied_sql('moneyline_away')}))
+          AS fair_home FROM l)
+SELECT sport, game_id, count(*) AS providers, min(fair_home) AS min_fair_home,
+       max(fair_home) AS max_fair_home, max(fair_home) - min(fair_home) AS disagreement
+FROM f WHERE fair_home IS NOT NULL GROUP BY sport, game_id HAVING count(*) >= 2
+"""
