@@ -1,13 +1,14 @@
 """Feed extraction: saved JSON and HTML documents to typed game, odds and statistics rows.
 
-Every extractor starts from the ``payloads`` table (one row per distinct document) and
-returns *records*: one row per event, schedule game, sportsbook row pair or leaderboard row,
+Every extractor starts from the ``payloads`` table and returns *records*: one row per event, schedule game, sportsbook row pair or leaderboard row,
 with a ``reject_reason`` that is NULL for usable records. ``accepted`` and ``rejected``
 split them. Rows are numbered ``seq = payload_id * 1,000,000 + position``, which orders
 them like the feed and becomes the snapshot id.
 
 JSON is parsed with declared schemas by ``from_json``; HTML structure comes from a small
-parser run per document by ``mapInArrow``. Everything after that is Spark columns.
+parser run per document by ``mapInArrow``. Repeated deliveries of a document are dropped
+after parsing, so only the parsed fields, not raw bodies, are shuffled to find copies.
+Everything after that is Spark columns.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from linewise import schemas
 from linewise.functions import columns as C
 from linewise.functions import html_extract as H
-from linewise.sources.tables import distinct_payloads
+from linewise.sources.tables import distinct_documents, of_feeds
 
 # The HTML extractor runs in Python workers; ship its code with the task so executors do
 # not need this package installed.
@@ -77,11 +78,11 @@ def parse_json(body: F.Column, schema: StructType) -> F.Column:
 
 def scoreboard_documents(payloads: DataFrame) -> DataFrame:
     """Scoreboard documents parsed with the declared schema; ``doc`` is NULL if unreadable."""
-    docs = distinct_payloads(payloads, ["scoreboard"])
-    return docs.select(
+    docs = of_feeds(payloads, ["scoreboard"])
+    return distinct_documents(docs.select(
         "run_id", "feed", "payload_id", "fetched_at",
         parse_json(F.col("body"), schemas.SCOREBOARD_JSON).alias("doc"),
-    )
+    ))
 
 
 def scoreboard_records(payloads: DataFrame) -> DataFrame:
@@ -154,11 +155,11 @@ def scoreboard_odds(payloads: DataFrame) -> DataFrame:
 
 
 def schedule_documents(payloads: DataFrame) -> DataFrame:
-    docs = distinct_payloads(payloads, ["schedule"])
-    return docs.select(
+    docs = of_feeds(payloads, ["schedule"])
+    return distinct_documents(docs.select(
         "run_id", "feed", "payload_id", "fetched_at",
         parse_json(F.col("body"), schemas.SCHEDULE_JSON).alias("doc"),
-    )
+    ))
 
 
 def schedule_records(payloads: DataFrame) -> DataFrame:
@@ -222,8 +223,9 @@ def schedule_games(payloads: DataFrame) -> DataFrame:
 
 def sportsbook_pages(payloads: DataFrame, feeds=("nfl_sportsbook", "mlb_sportsbook")) -> DataFrame:
     """Each distinct sportsbook page with its tables, extracted in Python tasks via Arrow."""
-    docs = distinct_payloads(payloads, feeds)
-    return docs.select(*H.PASS_THROUGH, "body").mapInArrow(H.sportsbook_batches, H.SPORTSBOOK_DDL)
+    docs = of_feeds(payloads, feeds)
+    parsed = docs.select(*H.PASS_THROUGH, "body").mapInArrow(H.sportsbook_batches, H.SPORTSBOOK_DDL)
+    return distinct_documents(parsed)
 
 
 def _relative_base(feed: F.Column) -> F.Column:
@@ -329,8 +331,9 @@ def sportsbook_odds(rows: DataFrame) -> DataFrame:
 
 
 def leaderboard_pages(payloads: DataFrame) -> DataFrame:
-    docs = distinct_payloads(payloads, ["leaderboard"])
-    return docs.select(*H.PASS_THROUGH, "body").mapInArrow(H.leaderboard_batches, H.LEADERBOARD_DDL)
+    docs = of_feeds(payloads, ["leaderboard"])
+    parsed = docs.select(*H.PASS_THROUGH, "body").mapInArrow(H.leaderboard_batches, H.LEADERBOARD_DDL)
+    return distinct_documents(parsed)
 
 
 def leaderboard_cells(pages: DataFrame) -> DataFrame:
@@ -486,7 +489,7 @@ def feed_profile(
     payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
 ) -> DataFrame:
     """Per document: sections found, records, accepted and rejected (pages as in ``feed_rejects``)."""
-    docs = distinct_payloads(payloads).select("payload_id", "run_id", "feed", "fetched_at")
+    docs = distinct_documents(payloads.select("payload_id", "run_id", "feed", "fetched_at"))
     score = scoreboard_documents(payloads).select(
         "payload_id", F.when(F.col("doc").isNotNull(), 1).otherwise(0).alias("sections")
     )

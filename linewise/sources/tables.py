@@ -56,15 +56,20 @@ def player_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payloads(spark: SparkSession, root: str, feeds: Iterable[str] | None = None) -> DataFrame:
-    """Distinct feed documents: a payload delivered twice is one document."""
-    df = scan_table(spark, root, "payloads")
-    return distinct_payloads(df, feeds)
+    """Feed documents of the given feeds, repeated deliveries included.
 
+    Extraction removes repeats after parsing (see ``linewise.sources.feeds``), so raw
+    bodies are never shuffled just to drop copies.
+    """
+    return of_feeds(scan_table(spark, root, "payloads"), feeds)
 
-def distinct_payloads(df: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
-    """Keep one row per ``payload_id`` (repeated deliveries are identical copies)."""
-    if feeds is not None:
-        df = df.filter(F.col("feed").isin(list(feeds)))
+
+def of_feeds(df: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
+    return df if feeds is None else df.filter(F.col("feed").isin(list(feeds)))
+
+
+def distinct_documents(df: DataFrame) -> DataFrame:
+    """One row per ``payload_id`` of a frame derived row by row from payloads."""
     return df.dropDuplicates(["payload_id"])
 
 
