@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linewise import schemas
 from linewise.plans import model_jobs, player_jobs, quality_jobs, sketch_jobs, table_jobs
 from linewise.sources import tables
-from oracle import duck
+from sql_check import duck
 
 
 @pytest.fixture(scope="module")
