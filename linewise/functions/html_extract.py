@@ -1,8 +1,8 @@
 """Extract sportsbook and leaderboard structure from saved HTML, inside Spark tasks.
 
 Pages may be malformed or truncated: tags in any case, unclosed ``<br>`` or ``<td>``,
-missing end tags. A small tree is built with the standard library's ``html.parser`` and a
-tag stack that closes table cells and rows implicitly, then a handful of selector forms
+missing end tags. A small tree is built from a regular-expression tokenizer and a tag
+stack that closes table cells and rows implicitly, then a handful of selector forms
 (tag, ``.class``, ``#id``, ``[attr=value]`` and the descendant combinator) are evaluated
 on it. Only per-document structure is produced here; typing, pairing and keys are Spark
 column expressions in ``linewise.sources.feeds``.
@@ -10,7 +10,8 @@ column expressions in ``linewise.sources.feeds``.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 import pyarrow as pa
 
@@ -66,14 +67,14 @@ class Node:
             stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
+    """Builds the tree from start tags, end tags and text, closing cells and rows implicitly."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
-    def handle_starttag(self, tag, attrs):
-        tag = tag.lower()
+    def start(self, tag, attrs):
         rule = IMPLIED_CLOSE.get(tag)
         if rule:
             closes, boundary = rule
@@ -85,34 +86,72 @@ class _TreeBuilder(HTMLParser):
                     del self.stack[i:]
                     break
         parent = self.stack[-1]
-        node = Node(tag, {k.lower(): (v if v is not None else "") for k, v in attrs}, parent)
+        node = Node(tag, attrs, parent)
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag.lower() not in VOID and self.stack[-1].tag == tag.lower():
-            self.stack.pop()
-
-    def handle_endtag(self, tag):
-        tag = tag.lower()
+    def end(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+    def data(self, text):
+        if text:
+            self.stack[-1].children.append(text)
+
+
+# Markup tokens: comments, doctype and processing instructions (skipped), and start or end
+# tags whose attribute text may hold quoted '>' characters. Any other '<' is text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?"
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+
+
+def _attrs(text: str) -> dict[str, str]:
+    out = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        if name not in out:
+            out[name] = unescape(value) if value else ""
+    return out
 
 
 def parse(html: str) -> Node:
+    """A tree of the document; tolerant of unclosed and stray tags and of truncation."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html or "")
-        builder.close()
-    except Exception:
-        pass
+    text = html or ""
+    pos = 0
+    n = len(text)
+    while pos < n:
+        m = _TOKEN.search(text, pos)
+        if m is None:
+            builder.data(unescape(text[pos:]))
+            break
+        if m.start() > pos:
+            builder.data(unescape(text[pos : m.start()]))
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            builder.end(tag)
+            continue
+        builder.start(tag, _attrs(m.group(3)))
+        if m.group(3).rstrip().endswith("/") and tag not in VOID:
+            builder.end(tag)
+        elif tag in RAW_TEXT:
+            close = re.compile(rf"</{tag}\s*>", re.I).search(text, pos)
+            stop = close.start() if close else n
+            builder.data(text[pos:stop])
+            builder.end(tag)
+            pos = close.end() if close else n
     return builder.root
 
 

@@ -221,10 +221,20 @@ def schedule_games(payloads: DataFrame) -> DataFrame:
 # ---- sportsbook pages (HTML) -----------------------------------------------------------
 
 
+def _spread_for_parsing(docs: DataFrame) -> DataFrame:
+    """Parsing is Python work per document: when the documents sit in fewer partitions
+    than the cluster has cores (a small folder, one file), spread them round-robin so every
+    core parses. Large inputs already arrive in many scan partitions and are left alone."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def sportsbook_pages(payloads: DataFrame, feeds=("nfl_sportsbook", "mlb_sportsbook")) -> DataFrame:
     """Each distinct sportsbook page with its tables, extracted in Python tasks via Arrow."""
-    docs = of_feeds(payloads, feeds)
-    parsed = docs.select(*H.PASS_THROUGH, "body").mapInArrow(H.sportsbook_batches, H.SPORTSBOOK_DDL)
+    docs = _spread_for_parsing(of_feeds(payloads, feeds).select(*H.PASS_THROUGH, "body"))
+    parsed = docs.mapInArrow(H.sportsbook_batches, H.SPORTSBOOK_DDL)
     return distinct_documents(parsed)
 
 
@@ -331,8 +341,8 @@ def sportsbook_odds(rows: DataFrame) -> DataFrame:
 
 
 def leaderboard_pages(payloads: DataFrame) -> DataFrame:
-    docs = of_feeds(payloads, ["leaderboard"])
-    parsed = docs.select(*H.PASS_THROUGH, "body").mapInArrow(H.leaderboard_batches, H.LEADERBOARD_DDL)
+    docs = _spread_for_parsing(of_feeds(payloads, ["leaderboard"]).select(*H.PASS_THROUGH, "body"))
+    parsed = docs.mapInArrow(H.leaderboard_batches, H.LEADERBOARD_DDL)
     return distinct_documents(parsed)
 
 
