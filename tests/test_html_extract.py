@@ -86,3 +86,21 @@ def test_selectors():
     assert H.select_one(doc, "table.b") is not None
     assert H.select_one(doc, "table.c") is None
     assert len(H.select(doc, "td")) == 1
+
+
+def test_tokenizer_edge_cases():
+    page = (
+        "<!-- <table class='sportsbook-table'><tbody><tr><td>x</td></tr></tbody></table> -->"
+        "<script>var t = '<table class=\"sportsbook-table\">';</script>"
+        "<table class=\"sportsbook-table\" data-note='a > b'><tbody>"
+        "<tr><th><div class=\"event-cell__name-text\">A &amp; B</div><span class='event-cell__pitcher'/></th></tr>"
+        "<tr><th><div class=\"event-cell__name-text\">1 < 2</div></th></tr>"
+        "</tbody></table>"
+    )
+    tables = H.sportsbook_tables(page)
+    assert len(tables) == 1
+    names = [r["name"] for r in tables[0]["rows"]]
+    assert names == ["A & B", "1 < 2"]
+    assert tables[0]["rows"][0]["pitcher"] == ""
+    doc = H.parse("<p title='x &quot;y&quot;'>t</p>")
+    assert H.select_one(doc, "p").attrs["title"] == 'x "y"'
