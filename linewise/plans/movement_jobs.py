@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import movement
+from linewise.operators.sequences import previous_rows
 from linewise.operators.latest import GAME_KEY
 from linewise.sources import tables
 
@@ -218,3 +219,81 @@ SELECT sport, game_id, sum(CASE WHEN p_fav IS NOT NULL AND fav <> p_fav THEN 1 E
 FROM s GROUP BY sport, game_id
 HAVING sum(CASE WHEN p_fav IS NOT NULL AND fav <> p_fav THEN 1 ELSE 0 END) > 0
 """
+
+
+# Fields whose numeric moves are compared across providers.
+STEAM_FIELDS = [("Total (O/U)", "over_under"), ("Moneyline Home", "moneyline_home"), ("Moneyline Away", "moneyline_away")]
+
+
+def steam_moves(
+    spark: SparkSession, root: str, window_minutes: int = 30, min_providers: int = 2
+) -> DataFrame:
+    """Lines that several providers moved the same way within a short window.
+
+    Each provider's own snapshots of a game are paired with the one before (per field, a
+    change needs both values non-null and different). Changes are grouped by game, field,
+    direction and tumbling ``window_minutes`` window of the change time; a group with at
+    least ``min_providers`` distinct providers is a steam move. ``leader`` is the provider
+    whose change came first (ties to the first name), ``follow_seconds`` the time from the
+    first to the last change, ``net_move`` the sum of the changes.
+    """
+    odds = tables.odds(spark, root)
+    keys = [*GAME_KEY, "provider"]
+    carry = ["id", "updated_at"] + [c for _, c in STEAM_FIELDS]
+    pairs = previous_rows(odds.select(*keys, *carry), keys, ["updated_at", "id"], carry)
+    events = None
+    for label, c in STEAM_FIELDS:
+        delta = (F.col(c) - F.col(f"prev_{c}")).cast("double")
+        part = pairs.filter(F.col(c).isNotNull() & F.col(f"prev_{c}").isNotNull() & (delta != 0)).select(
+            *keys,
+            F.lit(label).alias("field"),
+            F.when(delta > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"),
+            delta.alias("delta"),
+            F.col("updated_at").alias("at"),
+        )
+        events = part if events is None else events.unionByName(part)
+    win = F.window("at", f"{int(window_minutes)} minutes")
+    grouped = events.groupBy(*GAME_KEY, "field", "direction", win.alias("w")).agg(
+        F.countDistinct("provider").alias("providers"),
+        F.count(F.lit(1)).alias("changes"),
+        F.sum("delta").alias("net_move"),
+        F.min_by("provider", F.struct("at", "provider")).alias("leader"),
+        (F.unix_seconds(F.max("at")) - F.unix_seconds(F.min("at"))).alias("follow_seconds"),
+    )
+    return grouped.filter(F.col("providers") >= min_providers).select(
+        *GAME_KEY,
+        "field",
+        "direction",
+        F.col("w.start").alias("window_start"),
+        "providers",
+        "changes",
+        "net_move",
+        "leader",
+        "follow_seconds",
+    )
+
+
+def _steam_sql() -> str:
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for _, c in STEAM_FIELDS)
+    parts = " UNION ALL ".join(
+        f"SELECT sport, game_id, provider, '{label}' AS field, "
+        f"CASE WHEN {c} - p_{c} > 0 THEN 'up' ELSE 'down' END AS direction, "
+        f"CAST({c} - p_{c} AS DOUBLE) AS delta, updated_at AS ts FROM s "
+        f"WHERE {c} IS NOT NULL AND p_{c} IS NOT NULL AND {c} <> p_{c}"
+        for label, c in STEAM_FIELDS
+    )
+    return f"""
+WITH s AS (SELECT *, {lags} FROM odds WINDOW w AS (PARTITION BY sport, game_id, provider ORDER BY updated_at, id)),
+e AS ({parts}),
+g AS (SELECT sport, game_id, field, direction, time_bucket(INTERVAL 30 MINUTE, timezone('UTC', ts)) AS ws,
+             count(DISTINCT provider) AS providers, count(*) AS changes, sum(delta) AS net_move,
+             arg_min(provider, (ts, provider)) AS leader,
+             CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS follow_seconds
+      FROM e GROUP BY 1, 2, 3, 4, 5)
+SELECT sport, game_id, field, direction, timezone('UTC', ws) AS window_start, providers, changes, net_move,
+       leader, follow_seconds
+FROM g WHERE providers >= 2
+"""
+
+
+STEAM_MOVES_SQL = _steam_sql()

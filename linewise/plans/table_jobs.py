@@ -30,35 +30,49 @@ def _accepted(records: DataFrame, columns) -> DataFrame:
     return records.filter(F.col("reject_reason").isNull()).select(*columns)
 
 
-def nfl_game_batch(payloads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Accepted football game rows of the sportsbook and scoreboard feeds, with their order."""
+def nfl_game_batch(
+    payloads: DataFrame, pages: DataFrame | None = None, scoreboard: DataFrame | None = None
+) -> DataFrame:
+    """Accepted football game rows of the sportsbook and scoreboard feeds, with their order.
+
+    ``pages`` and ``scoreboard`` are already extracted pages and scoreboard records, when
+    the caller reuses them across batches.
+    """
     pages = pages if pages is not None else feeds.sportsbook_pages(payloads, ["nfl_sportsbook"])
+    scoreboard = scoreboard if scoreboard is not None else feeds.scoreboard_records(payloads)
     cols = schemas.GAME_COLUMNS + ORDER_COLUMNS
     book = feeds.sportsbook_records(pages.filter(F.col("feed") == "nfl_sportsbook"), "NFL")
-    return _accepted(book, cols).unionByName(_accepted(feeds.scoreboard_records(payloads), cols))
+    return _accepted(book, cols).unionByName(_accepted(scoreboard, cols))
 
 
-def mlb_game_batch(payloads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def mlb_game_batch(
+    payloads: DataFrame, pages: DataFrame | None = None, schedule: DataFrame | None = None
+) -> DataFrame:
     """Accepted baseball game rows of the schedule and sportsbook feeds, with their order."""
     pages = pages if pages is not None else feeds.sportsbook_pages(payloads, ["mlb_sportsbook"])
+    schedule = schedule if schedule is not None else feeds.schedule_records(payloads)
     cols = schemas.GAME_COLUMNS + ORDER_COLUMNS
     book = feeds.sportsbook_records(pages.filter(F.col("feed") == "mlb_sportsbook"), "MLB")
-    return _accepted(feeds.schedule_records(payloads), cols).unionByName(_accepted(book, cols))
+    return _accepted(schedule, cols).unionByName(_accepted(book, cols))
 
 
-def odds_batch(payloads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def odds_batch(
+    payloads: DataFrame, pages: DataFrame | None = None, scoreboard: DataFrame | None = None
+) -> DataFrame:
     """Snapshots of the three odds-bearing feeds, each with its ``seq`` as id."""
     pages = pages if pages is not None else feeds.sportsbook_pages(payloads)
-    out = feeds.scoreboard_odds(payloads)
+    scoreboard = scoreboard if scoreboard is not None else feeds.scoreboard_records(payloads)
+    out = feeds.scoreboard_odds_from(scoreboard)
     for feed, sport in (("nfl_sportsbook", "NFL"), ("mlb_sportsbook", "MLB")):
         rec = feeds.sportsbook_records(pages.filter(F.col("feed") == feed), sport)
         out = out.unionByName(feeds.sportsbook_odds(_accepted(rec, feeds.SPORTSBOOK_COLUMNS)))
     return out.select(*schemas.ODDS_COLUMNS)
 
 
-def stats_batch(payloads: DataFrame) -> DataFrame:
+def stats_batch(payloads: DataFrame, board_pages: DataFrame | None = None) -> DataFrame:
     """Typed leaderboard rows with ``run_id`` and ``seq`` for ordering."""
-    rec = feeds.leaderboard_records(feeds.leaderboard_pages(payloads))
+    board_pages = board_pages if board_pages is not None else feeds.leaderboard_pages(payloads)
+    rec = feeds.leaderboard_records(board_pages)
     return _accepted(rec, ["run_id", "seq"] + schemas.PLAYER_COLUMNS)
 
 
@@ -127,27 +141,39 @@ def open_state(spark: SparkSession, root: str, state_root: str) -> RefreshState:
 
 
 def apply_payloads(state: RefreshState, payloads: DataFrame) -> int | None:
-    """Apply every payload not yet in the ledger as one committed step; None if none pending."""
+    """Apply every payload not yet in the ledger as one committed step; None if none pending.
+
+    Each feed of the pending documents is parsed once and reused by every merge of the step.
+    """
     pending = payloads.join(state.ledger().select("payload_id"), "payload_id", "left_anti")
-    pending = pending.persist()
+    pending = feeds.spread_for_parsing(pending).persist()
     if pending.isEmpty():
         pending.unpersist()
         return None
     pages = feeds.sportsbook_pages(pending).persist()
+    board_pages = feeds.leaderboard_pages(pending).persist()
+    scoreboard = feeds.scoreboard_records(pending).persist()
+    schedule = feeds.schedule_records(pending).persist()
     games = state.games()
     nfl = merges.insert_if_absent(
-        games.filter(F.col("sport") == "NFL"), nfl_game_batch(pending, pages), ["game_id"], schemas.GAME_COLUMNS
+        games.filter(F.col("sport") == "NFL"),
+        nfl_game_batch(pending, pages, scoreboard),
+        ["game_id"],
+        schemas.GAME_COLUMNS,
     )
     mlb = merges.replace_by_key(
-        games.filter(F.col("sport") == "MLB"), mlb_game_batch(pending, pages), ["game_id"], schemas.GAME_COLUMNS
+        games.filter(F.col("sport") == "MLB"),
+        mlb_game_batch(pending, pages, schedule),
+        ["game_id"],
+        schemas.GAME_COLUMNS,
     )
     other = games.filter(~F.col("sport").isin("NFL", "MLB") | F.col("sport").isNull())
     new_games = nfl.unionByName(mlb).unionByName(other)
-    new_stats = merges.upsert_player_stats(state.player_stats(), stats_batch(pending))
-    new_odds = merges.append_new_ids(state.odds(), odds_batch(pending, pages))
+    new_stats = merges.upsert_player_stats(state.player_stats(), stats_batch(pending, board_pages))
+    new_odds = merges.append_new_ids(state.odds(), odds_batch(pending, pages, scoreboard))
     step = state.commit(new_games, new_stats, new_odds, pending.select("payload_id"))
-    pages.unpersist()
-    pending.unpersist()
+    for df in (schedule, scoreboard, board_pages, pages, pending):
+        df.unpersist()
     return step
 
 

@@ -134,7 +134,12 @@ def scoreboard_games(payloads: DataFrame) -> DataFrame:
 
 def scoreboard_odds(payloads: DataFrame) -> DataFrame:
     """One snapshot per accepted event whose first competition lists odds (first item only)."""
-    rec = scoreboard_records(payloads).filter(
+    return scoreboard_odds_from(scoreboard_records(payloads))
+
+
+def scoreboard_odds_from(records: DataFrame) -> DataFrame:
+    """Snapshots from already extracted scoreboard records (see ``scoreboard_records``)."""
+    rec = records.filter(
         F.col("reject_reason").isNull() & F.col("_odds").isNotNull()
     )
     o = F.col("_odds")
@@ -221,7 +226,7 @@ def schedule_games(payloads: DataFrame) -> DataFrame:
 # ---- sportsbook pages (HTML) -----------------------------------------------------------
 
 
-def _spread_for_parsing(docs: DataFrame) -> DataFrame:
+def spread_for_parsing(docs: DataFrame) -> DataFrame:
     """Parsing is Python work per document: when the documents sit in fewer partitions
     than the cluster has cores (a small folder, one file), spread them round-robin so every
     core parses. Large inputs already arrive in many scan partitions and are left alone."""
@@ -233,7 +238,7 @@ def _spread_for_parsing(docs: DataFrame) -> DataFrame:
 
 def sportsbook_pages(payloads: DataFrame, feeds=("nfl_sportsbook", "mlb_sportsbook")) -> DataFrame:
     """Each distinct sportsbook page with its tables, extracted in Python tasks via Arrow."""
-    docs = _spread_for_parsing(of_feeds(payloads, feeds).select(*H.PASS_THROUGH, "body"))
+    docs = spread_for_parsing(of_feeds(payloads, feeds).select(*H.PASS_THROUGH, "body"))
     parsed = docs.mapInArrow(H.sportsbook_batches, H.SPORTSBOOK_DDL)
     return distinct_documents(parsed)
 
@@ -341,7 +346,7 @@ def sportsbook_odds(rows: DataFrame) -> DataFrame:
 
 
 def leaderboard_pages(payloads: DataFrame) -> DataFrame:
-    docs = _spread_for_parsing(of_feeds(payloads, ["leaderboard"]).select(*H.PASS_THROUGH, "body"))
+    docs = spread_for_parsing(of_feeds(payloads, ["leaderboard"]).select(*H.PASS_THROUGH, "body"))
     parsed = docs.mapInArrow(H.leaderboard_batches, H.LEADERBOARD_DDL)
     return distinct_documents(parsed)
 
