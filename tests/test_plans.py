@@ -2,7 +2,9 @@
 
 import pytest
 
+from linewise.operators import boards
 from linewise.plans import board_jobs, feed_jobs, market_jobs, movement_jobs, quality_jobs
+from linewise.sources import tables
 
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
@@ -30,10 +32,11 @@ def test_odds_jobs_stay_in_the_jvm(spark, small_root, job):
 def test_sport_filter_and_columns_reach_the_scan(spark, small_root):
     text = plan(board_jobs.odds_for_sport(spark, small_root, "MLB"))
     assert "PushedFilters: [IsNotNull(sport), EqualTo(sport,MLB)]" in text
-    board = plan(board_jobs.nfl_odds_board(spark, small_root))
+    board = plan(boards.odds_board(tables.games(spark, small_root), tables.odds(spark, small_root), "NFL"))
     assert "EqualTo(sport,NFL)" in board
-    # The games scan reads only the columns the board shows.
-    assert "ReadSchema: struct<game_id:string,sport:string,game_date:date,home_team:string,away_team:string>" in board
+    # Both scans read only the columns the board uses.
+    assert "ReadSchema: struct<game_id:string,sport:string,start_time:string" in board
+    assert "PushedFilters: [IsNotNull(sport), EqualTo(sport,NFL), IsNotNull(game_id)]" in board
 
 
 def test_latest_two_trim_before_the_shuffle(spark, small_root):
