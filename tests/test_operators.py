@@ -212,3 +212,22 @@ def test_strength_ratings_match_newton_solution(spark):
     for t in teams:
         assert got[t][0] == pytest.approx(w[ix[t]], abs=1e-5)
         assert got[t][1] == pytest.approx(w[-1], abs=1e-5)
+
+
+def test_global_position_under_adaptive_coalescing(spark):
+    conf = spark.conf
+    saved = {k: conf.get(k, None) for k in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions")}
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        df = spark.range(0, 5000).select(
+            (F.col("id") * 7919 % 5000).alias("v"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("pad")
+        ).repartition(9)
+        out = ranking.global_position(df, [F.col("v").asc()]).select("v", "position").collect()
+        assert sorted((r.position, r.v) for r in out) == [(i + 1, i) for i in range(5000)]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                conf.unset(k)
+            else:
+                conf.set(k, v)
