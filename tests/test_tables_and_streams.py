@@ -178,3 +178,18 @@ def test_stream_player_upsert_skips_redeliveries(spark, tmp_path):
     assert [(r.player_name, r.home_runs) for r in out.collect()] == [("Ana", 9)]
     health = jobs.stream_feed_health(spark, str(root), source, str(tmp_path / "h"), files_per_batch=1)
     assert {r.feed: r.documents for r in health.collect()} == {"leaderboard": 2, "scoreboard": 1}
+
+
+def test_batch_table_ignores_failed_attempts_and_skips_replays(spark, tmp_path):
+    from linewise.streaming.state import BatchTable
+
+    schema = "x int"
+    table = BatchTable(spark, str(tmp_path / "state"), spark.createDataFrame([], schema).schema)
+    table.advance(0, lambda cur: cur.unionByName(spark.createDataFrame([(1,)], schema)))
+    # A crashed attempt of batch 1 leaves data but no commit marker.
+    spark.createDataFrame([(99,)], schema).write.parquet(str(tmp_path / "state" / "batch-000000000001-crashed"))
+    assert [r.x for r in table.current().collect()] == [1]
+    table.advance(1, lambda cur: cur.unionByName(spark.createDataFrame([(2,)], schema)))
+    # Replaying a committed batch changes nothing.
+    table.advance(1, lambda cur: cur.unionByName(spark.createDataFrame([(3,)], schema)))
+    assert sorted(r.x for r in table.current().collect()) == [1, 2]
