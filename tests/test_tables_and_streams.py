@@ -193,3 +193,27 @@ def test_batch_table_ignores_failed_attempts_and_skips_replays(spark, tmp_path):
     # Replaying a committed batch changes nothing.
     table.advance(1, lambda cur: cur.unionByName(spark.createDataFrame([(3,)], schema)))
     assert sorted(r.x for r in table.current().collect()) == [1, 2]
+
+
+def test_init_tables_creates_missing_and_resets_on_request(spark, tmp_path, small_root):
+    empty_root = tmp_path / "none"
+    empty_root.mkdir()
+    out = {r.table: r for r in table_jobs.init_tables(spark, str(empty_root), str(tmp_path / "store")).collect()}
+    assert {t: r.status for t, r in out.items()} == {"games": "created", "odds": "created", "player_stats": "created"}
+    created = spark.read.schema(schemas.ODDS).parquet(out["odds"].location)
+    assert created.count() == 0 and created.columns == schemas.ODDS.fieldNames()
+    kept = {r.table: r.status for r in table_jobs.init_tables(spark, small_root, str(tmp_path / "s2"), reset_stats=True).collect()}
+    assert kept == {"games": "kept", "odds": "kept", "player_stats": "reset"}
+
+
+def test_board_export_is_partitioned_by_sport(spark, tmp_path, small_root):
+    from linewise.plans import board_jobs
+
+    target = tmp_path / "export"
+    out = board_jobs.odds_board_export(spark, small_root, str(target))
+    version = sorted(p for p in target.iterdir() if p.name.startswith("version-"))[-1]
+    assert (version / "_SUCCESS").exists()
+    assert {p.name for p in version.iterdir() if p.is_dir()} <= {"sport=NFL", "sport=MLB"}
+    assert out.count() == board_jobs.latest_odds_per_game(spark, small_root).join(
+        tables.games(spark, small_root).select("sport", "game_id"), ["sport", "game_id"]
+    ).count()
