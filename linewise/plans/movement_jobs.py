@@ -225,19 +225,9 @@ HAVING sum(CASE WHEN p_fav IS NOT NULL AND fav <> p_fav THEN 1 ELSE 0 END) > 0
 STEAM_FIELDS = [("Total (O/U)", "over_under"), ("Moneyline Home", "moneyline_home"), ("Moneyline Away", "moneyline_away")]
 
 
-def steam_moves(
-    spark: SparkSession, root: str, window_minutes: int = 30, min_providers: int = 2
-) -> DataFrame:
-    """Lines that several providers moved the same way within a short window.
-
-    Each provider's own snapshots of a game are paired with the one before (per field, a
-    change needs both values non-null and different). Changes are grouped by game, field,
-    direction and tumbling ``window_minutes`` window of the change time; a group with at
-    least ``min_providers`` distinct providers is a steam move. ``leader`` is the provider
-    whose change came first (ties to the first name), ``follow_seconds`` the time from the
-    first to the last change, ``net_move`` the sum of the changes.
-    """
-    odds = tables.odds(spark, root)
+def steam_events(odds: DataFrame, window_minutes: int) -> DataFrame:
+    """Per provider, each change of a compared field against that provider's previous
+    snapshot of the game, with its direction, size, time and tumbling window ``w``."""
     keys = [*GAME_KEY, "provider"]
     carry = ["id", "updated_at"] + [c for _, c in STEAM_FIELDS]
     pairs = previous_rows(odds.select(*keys, *carry), keys, ["updated_at", "id"], carry)
@@ -252,8 +242,24 @@ def steam_moves(
             F.col("updated_at").alias("at"),
         )
         events = part if events is None else events.unionByName(part)
-    win = F.window("at", f"{int(window_minutes)} minutes")
-    grouped = events.groupBy(*GAME_KEY, "field", "direction", win.alias("w")).agg(
+    return events.withColumn("w", F.window("at", f"{int(window_minutes)} minutes"))
+
+
+def steam_moves(
+    spark: SparkSession, root: str, window_minutes: int = 30, min_providers: int = 2
+) -> DataFrame:
+    """Lines that several providers moved the same way within a short window.
+
+    Each provider's own snapshots of a game are paired with the one before (per field, a
+    change needs both values non-null and different). Changes are grouped by game, field,
+    direction and tumbling ``window_minutes`` window of the change time; a group with at
+    least ``min_providers`` distinct providers is a steam move. ``leader`` is the provider
+    whose change came first (ties to the first name), ``follow_seconds`` the time from the
+    first to the last change, ``net_move`` the sum of the changes.
+    """
+    events = steam_events(tables.odds(spark, root), window_minutes)
+    win = F.col("w")
+    grouped = events.groupBy(*GAME_KEY, "field", "direction", win).agg(
         F.countDistinct("provider").alias("providers"),
         F.count(F.lit(1)).alias("changes"),
         F.sum("delta").alias("net_move"),
@@ -297,3 +303,56 @@ FROM g WHERE providers >= 2
 
 
 STEAM_MOVES_SQL = _steam_sql()
+
+
+def provider_lead_lag(
+    spark: SparkSession, root: str, window_minutes: int = 30, min_providers: int = 2
+) -> DataFrame:
+    """Which providers lead steam moves and how long the others take to follow.
+
+    For every steam move (as in ``steam_moves``) and every other provider in it, the
+    follower's first change in the window minus the leader's first change. One row per
+    (sport, leader, follower): moves led, and the mean and longest lag in seconds.
+    """
+    events = steam_events(tables.odds(spark, root), window_minutes)
+    group = [*GAME_KEY, "field", "direction", "w"]
+    firsts = events.groupBy(*group, "provider").agg(F.min("at").alias("first_at"))
+    moves = firsts.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.min_by("provider", F.struct("first_at", "provider")).alias("leader"),
+        F.min("first_at").alias("lead_at"),
+    ).filter(F.col("providers") >= min_providers)
+    follows = firsts.join(moves, group).filter(F.col("provider") != F.col("leader"))
+    lag = (F.unix_seconds("first_at") - F.unix_seconds("lead_at")).cast("long")
+    return follows.groupBy("sport", "leader", F.col("provider").alias("follower")).agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.avg(lag).alias("avg_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+
+
+def _lead_lag_sql() -> str:
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for _, c in STEAM_FIELDS)
+    parts = " UNION ALL ".join(
+        f"SELECT sport, game_id, provider, '{label}' AS field, "
+        f"CASE WHEN {c} - p_{c} > 0 THEN 'up' ELSE 'down' END AS direction, updated_at AS ts FROM s "
+        f"WHERE {c} IS NOT NULL AND p_{c} IS NOT NULL AND {c} <> p_{c}"
+        for label, c in STEAM_FIELDS
+    )
+    return f"""
+WITH s AS (SELECT *, {lags} FROM odds WINDOW w AS (PARTITION BY sport, game_id, provider ORDER BY updated_at, id)),
+e AS (SELECT *, time_bucket(INTERVAL 30 MINUTE, timezone('UTC', ts)) AS ws FROM ({parts})),
+f AS (SELECT sport, game_id, field, direction, ws, provider, min(ts) AS first_at FROM e GROUP BY ALL),
+m AS (SELECT sport, game_id, field, direction, ws, count(*) AS providers,
+             arg_min(provider, (first_at, provider)) AS leader, min(first_at) AS lead_at
+      FROM f GROUP BY ALL HAVING count(*) >= 2)
+SELECT f.sport, m.leader, f.provider AS follower, count(*) AS moves,
+       avg(CAST(epoch(f.first_at) - epoch(m.lead_at) AS BIGINT)) AS avg_lag_seconds,
+       max(CAST(epoch(f.first_at) - epoch(m.lead_at) AS BIGINT)) AS max_lag_seconds
+FROM f JOIN m USING (sport, game_id, field, direction, ws)
+WHERE f.provider <> m.leader
+GROUP BY f.sport, m.leader, f.provider
+"""
+
+
+PROVIDER_LEAD_LAG_SQL = _lead_lag_sql()
