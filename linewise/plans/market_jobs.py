@@ -273,9 +273,9 @@ def provider_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 PROVIDER_DISAGREEMENT_SQL = f"""
 WITH l AS ({_PROVIDER_LATEST}),
-f AS (SELECT sport, game_id,
-        ({_implied_sql('moneyline_home')}) / (({_implied_sql('moneyline_home')}) + ({_implied_sql('moneyline_away')}))
-          AS fair_home FROM l)
+p AS (SELECT sport, game_id, {_implied_sql('moneyline_home')} AS ph,
+        {_implied_sql('moneyline_away')} AS pa FROM l),
+f AS (SELECT sport, game_id, ph / (ph + pa) AS fair_home FROM p)
 SELECT sport, game_id, count(*) AS providers, min(fair_home) AS min_fair_home,
        max(fair_home) AS max_fair_home, max(fair_home) - min(fair_home) AS disagreement
 FROM f WHERE fair_home IS NOT NULL GROUP BY sport, game_id HAVING count(*) >= 2

@@ -161,7 +161,9 @@ def movement_training_rows(odds: DataFrame) -> DataFrame:
         (F.col("sport") == "MLB").cast("double").alias("is_mlb"),
         F.coalesce(C.implied_probability("moneyline_home"), F.lit(0.5)).alias("p_home"),
         F.col("over_under").isNotNull().cast("double").alias("has_total"),
-        F.coalesce(F.col("provider") != F.col("prev_provider"), F.lit(False)).cast("double").alias("provider_changed"),
+        F.coalesce(F.col("provider") != F.col("prev_provider"), F.lit(False))
+        .cast("double")
+        .alias("provider_changed"),
     )
     following = rows.filter(F.col("prev_id").isNotNull()).select(
         F.col("prev_id").alias("id"), F.col("moved_now").alias("label")

@@ -222,7 +222,11 @@ HAVING sum(CASE WHEN p_fav IS NOT NULL AND fav <> p_fav THEN 1 ELSE 0 END) > 0
 
 
 # Fields whose numeric moves are compared across providers.
-STEAM_FIELDS = [("Total (O/U)", "over_under"), ("Moneyline Home", "moneyline_home"), ("Moneyline Away", "moneyline_away")]
+STEAM_FIELDS = [
+    ("Total (O/U)", "over_under"),
+    ("Moneyline Home", "moneyline_home"),
+    ("Moneyline Away", "moneyline_away"),
+]
 
 
 def steam_events(odds: DataFrame, window_minutes: int) -> DataFrame:

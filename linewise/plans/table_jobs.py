@@ -243,7 +243,8 @@ def init_tables(
     for name in ("games", "odds", "player_stats"):
         present = fs.exists(spark, tables.table_path(spark, root, name))
         if present and not (name == "player_stats" and reset_stats):
-            out.append((name, "kept", tables.scan_table(spark, root, name).count(), tables.table_path(spark, root, name)))
+            rows = tables.scan_table(spark, root, name).count()
+            out.append((name, "kept", rows, tables.table_path(spark, root, name)))
             continue
         path = store.write_version(tables.empty(spark, name), f"{target}/{name}")
         out.append((name, "reset" if present else "created", 0, path))

@@ -1,8 +1,8 @@
 """Feed extraction: saved JSON and HTML documents to typed game, odds and statistics rows.
 
-Every extractor starts from the ``payloads`` table and returns *records*: one row per event, schedule game, sportsbook row pair or leaderboard row,
-with a ``reject_reason`` that is NULL for usable records. ``accepted`` and ``rejected``
-split them. Rows are numbered ``seq = payload_id * 1,000,000 + position``, which orders
+Every extractor starts from the ``payloads`` table and returns *records*: one row per
+event, schedule game, sportsbook row pair or leaderboard row, with a ``reject_reason``
+that is NULL for usable records. Rows are numbered ``seq = payload_id * 1,000,000 + position``, which orders
 them like the feed and becomes the snapshot id.
 
 JSON is parsed with declared schemas by ``from_json``; HTML structure comes from a small
