@@ -231,3 +231,20 @@ def test_global_position_under_adaptive_coalescing(spark):
                 conf.unset(k)
             else:
                 conf.set(k, v)
+
+
+@pytest.mark.parametrize("parts", [1, 5, 13])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    df, _ = random_history(spark, n=400, seed=11)
+    base = df.coalesce(1)
+    spread = df.repartition(parts)
+
+    def rows(out):
+        return sorted(tuple(str(v) for v in r) for r in out.collect())
+
+    assert rows(latest.latest_odds(base)) == rows(latest.latest_odds(spread))
+    assert rows(movement.odds_changes_only(base)) == rows(movement.odds_changes_only(spread))
+    assert rows(movement.full_history_line_changes(base)) == rows(movement.full_history_line_changes(spread))
+    assert rows(movement.opening_closing_lines(base)) == rows(movement.opening_closing_lines(spread))
+    ordered = [F.col("updated_at").desc(), F.col("id").desc()]
+    assert rows(ranking.global_position(base, ordered)) == rows(ranking.global_position(spread, ordered))

@@ -217,3 +217,20 @@ def test_board_export_is_partitioned_by_sport(spark, tmp_path, small_root):
     assert out.count() == board_jobs.latest_odds_per_game(spark, small_root).join(
         tables.games(spark, small_root).select("sport", "game_id"), ["sport", "game_id"]
     ).count()
+
+
+def test_merges_are_idempotent_and_compose(spark):
+    target = spark.createDataFrame([("K0", "MLB", "1:00PM", None, "H", "A", "Old", None)], schemas.GAMES)
+    first = games_batch(spark, [("K1", "Ann", 1, "schedule", 1), ("K0", "New", 1, "schedule", 2)])
+    second = games_batch(spark, [("K1", "Bea", 2, "schedule", 1), ("K2", "Cy", 2, "mlb_sportsbook", 3)])
+    cols = schemas.GAME_COLUMNS
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
+
+    for merge in (merges.insert_if_absent, merges.replace_by_key):
+        once = merge(target, first, ["game_id"], cols)
+        assert rows(merge(once, first, ["game_id"], cols)) == rows(once)
+        in_turn = merge(merge(target, first, ["game_id"], cols), second, ["game_id"], cols)
+        together = merge(target, first.unionByName(second), ["game_id"], cols)
+        assert rows(in_turn) == rows(together)
