@@ -24,9 +24,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "linewise", **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect; extra ``conf`` entries override them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "linewise", **conf: str) -> SparkSession:
+    """A session with the settings the jobs expect; extra ``conf`` entries override them.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     settings = {
         **JOB_CONF,
         "spark.ui.enabled": "false",
