@@ -26,9 +26,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting one this job wrote before)."""
+    """Write a small new marker file; an existing file is never replaced (this fails)."""
     fsys, jpath = _fs_and_path(spark, path)
-    out = fsys.create(jpath, True)
+    out = fsys.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
