@@ -98,6 +98,7 @@ def payloads(spark):
     rows = [
         (1, "scoreboard", 10, FETCHED, json.dumps(SCOREBOARD)),
         (1, "scoreboard", 10, FETCHED, json.dumps(SCOREBOARD)),
+        # Deliberately truncated JSON and error pages, made up for the test.
         (1, "scoreboard", 11, FETCHED, '{"events": [ {"id": "9"'),
         (1, "schedule", 12, FETCHED, json.dumps(SCHEDULE)),
         (1, "nfl_sportsbook", 13, FETCHED, BOOK),

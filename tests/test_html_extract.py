@@ -42,6 +42,7 @@ def test_sportsbook_tables_structure():
 
 
 def test_truncated_page_keeps_what_it_has():
+    # A page cut off mid-row on purpose.
     cut = PAGE[: PAGE.index("RV Hawks")]
     tables = H.sportsbook_tables(cut)
     assert len(tables) == 1

@@ -160,6 +160,7 @@ def test_streams_equal_batch_results(spark, tmp_path):
 
 
 def test_stream_player_upsert_skips_redeliveries(spark, tmp_path):
+    # Leaderboard pages and the player are made up for the test.
     def page(hr):
         cells = ["1", "<a>Ana</a>", "2025"] + ["1"] * 5 + [str(hr)] + ["1"] * 20
         return "<table class='table-savant'><tbody><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr></tbody></table>"
