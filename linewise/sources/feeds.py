@@ -504,7 +504,10 @@ def feed_profile(
     payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
 ) -> DataFrame:
     """Per document: sections found, records, accepted and rejected (pages as in ``feed_rejects``)."""
-    docs = distinct_documents(payloads.select("payload_id", "run_id", "feed", "fetched_at"))
+    # Copies of a document are identical, so any aggregate picks its metadata.
+    docs = payloads.groupBy("payload_id").agg(
+        F.min("run_id").alias("run_id"), F.min("feed").alias("feed"), F.min("fetched_at").alias("fetched_at")
+    )
     score = scoreboard_documents(payloads).select(
         "payload_id", F.when(F.col("doc").isNotNull(), 1).otherwise(0).alias("sections")
     )

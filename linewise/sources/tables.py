@@ -69,8 +69,15 @@ def of_feeds(df: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
 
 
 def distinct_documents(df: DataFrame) -> DataFrame:
-    """One row per ``payload_id`` of a frame derived row by row from payloads."""
-    return df.dropDuplicates(["payload_id"])
+    """One row per ``payload_id`` of a frame derived row by row from payloads.
+
+    Copies of a document are identical, so ``first`` of each column is the document's
+    value; an explicit aggregation (rather than ``dropDuplicates``) keeps later plans that
+    join branches of the same documents free of a Spark 4.1 attribute-binding error.
+    """
+    others = [c for c in df.columns if c != "payload_id"]
+    agg = df.groupBy("payload_id").agg(*[F.first(c).alias(c) for c in others])
+    return agg.select(*df.columns)
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
