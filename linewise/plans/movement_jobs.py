@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions import columns as C
 from linewise.operators import movement
 from linewise.operators.sequences import previous_rows
 from linewise.operators.latest import GAME_KEY
@@ -360,3 +361,72 @@ GROUP BY f.sport, m.leader, f.provider
 
 
 PROVIDER_LEAD_LAG_SQL = _lead_lag_sql()
+
+
+# Upper bounds (hours before the start) of the buckets changes are counted in.
+HOURS_BUCKETS = [1, 3, 6, 12, 24, 48, 168]
+
+
+def game_start_instants(games: DataFrame) -> DataFrame:
+    """Each game's start as an instant: an ISO ``start_time`` as given, else ``game_date``
+    plus an ``h:mm AM/PM`` clock read in the sport's zone (Denver for NFL, UTC-6 for MLB);
+    NULL when neither is known."""
+    iso = C.parse_instant("start_time")
+    clock = C.normalize_clock("start_time")
+    local = F.when(
+        F.col("game_date").isNotNull() & clock.rlike(r"^[0-9]{1,2}:[0-9]{2}(AM|PM)$"),
+        F.try_to_timestamp(
+            F.concat(F.date_format("game_date", "yyyy-MM-dd"), F.lit(" "), clock), F.lit("yyyy-MM-dd h:mma")
+        ),
+    )
+    zone_start = F.when(F.col("sport") == "NFL", F.to_utc_timestamp(local, C.NFL_ZONE)).otherwise(
+        F.to_utc_timestamp(local, C.MLB_ZONE)
+    )
+    return games.select("sport", "game_id", F.coalesce(iso, zone_start).alias("start_at"))
+
+
+def line_movement_by_hours_to_start(spark: SparkSession, root: str) -> DataFrame:
+    """How often each field moves, by hours before the game's start.
+
+    Changes are those of ``full_history_line_changes`` for known games with a start instant.
+    ``bucket_hours`` is the smallest bound in ``HOURS_BUCKETS`` not below the hours left
+    (NULL beyond the last bound); changes at or after the start fall in bucket 0.
+    """
+    changes = movement.full_history_line_changes(tables.odds(spark, root))
+    starts = game_start_instants(tables.games(spark, root)).filter(F.col("start_at").isNotNull())
+    joined = changes.join(starts, GAME_KEY)
+    hours = (F.unix_seconds("start_at") - F.unix_seconds("changed_at")) / 3600.0
+    bucket = F.when(hours <= 0, F.lit(0))
+    for bound in HOURS_BUCKETS:
+        bucket = bucket.when(hours <= bound, F.lit(bound))
+    rows = joined.select("sport", "game_id", "field", bucket.alias("bucket_hours"))
+    return rows.groupBy("sport", "field", "bucket_hours").agg(
+        F.count(F.lit(1)).alias("changes"), F.countDistinct("game_id").alias("games")
+    )
+
+
+def _hours_to_start_sql() -> str:
+    bounds = " ".join(f"WHEN h <= {b} THEN {b}" for b in HOURS_BUCKETS)
+    return f"""
+WITH c AS ({FULL_HISTORY_LINE_CHANGES_SQL}),
+g AS (
+  SELECT sport, game_id, upper(replace(trim(start_time), ' ', '')) AS clock, start_time, game_date FROM games),
+s AS (
+  SELECT sport, game_id,
+    CASE WHEN regexp_matches(start_time, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(:\\d{{2}})?(Z|[+-]\\d{{2}}:\\d{{2}})$')
+           THEN CAST(start_time AS TIMESTAMPTZ)
+         WHEN game_date IS NOT NULL AND regexp_matches(clock, '^[0-9]{{1,2}}:[0-9]{{2}}(AM|PM)$')
+           THEN timezone(CASE WHEN sport = 'NFL' THEN 'America/Denver' ELSE 'Etc/GMT+6' END,
+                         strptime(strftime(game_date, '%Y-%m-%d') || ' ' || clock, '%Y-%m-%d %I:%M%p'))
+    END AS start_at
+  FROM g),
+j AS (
+  SELECT c.sport, c.game_id, c.field, (epoch(s.start_at) - epoch(c.changed_at)) / 3600.0 AS h
+  FROM c JOIN s USING (sport, game_id) WHERE s.start_at IS NOT NULL)
+SELECT sport, field, CASE WHEN h <= 0 THEN 0 {bounds} END AS bucket_hours,
+       count(*) AS changes, count(DISTINCT game_id) AS games
+FROM j GROUP BY 1, 2, 3
+"""
+
+
+LINE_MOVEMENT_BY_HOURS_TO_START_SQL = _hours_to_start_sql()
