@@ -166,3 +166,24 @@ def test_compact_odds_history_round_trip(spark, root):
     back = out.drop("month")
     assert back.exceptAll(odds.select(*back.columns)).count() == 0
     assert out.filter(F.col("month") != F.trunc("updated_at", "month")).count() == 0
+
+
+def test_game_start_instants(spark):
+    from linewise.plans import movement_jobs
+
+    rows = [
+        ("A@B 6:20PM", "NFL", "6:20 pm", dt.date(2025, 12, 7), "B", "A", None, None),
+        ("A@B 1:00PM", "NFL", "1:00PM", dt.date(2025, 9, 7), "B", "A", None, None),
+        ("X@Y 7:05PM", "MLB", "7:05PM", dt.date(2025, 7, 1), "Y", "X", None, None),
+        ("Q@R 6:20PM", "NFL", "2025-09-05T00:20Z", None, "R", "Q", None, None),
+        ("S@T TBD", "MLB", "TBD", dt.date(2025, 7, 1), "T", "S", None, None),
+    ]
+    games = spark.createDataFrame(rows, schemas.GAMES)
+    got = {r.game_id: r.start_at for r in movement_jobs.game_start_instants(games).collect()}
+    assert got == {
+        "A@B 6:20PM": dt.datetime(2025, 12, 8, 1, 20),  # Denver standard time, UTC-7
+        "A@B 1:00PM": dt.datetime(2025, 9, 7, 19, 0),  # Denver daylight time, UTC-6
+        "X@Y 7:05PM": dt.datetime(2025, 7, 2, 1, 5),  # fixed UTC-6
+        "Q@R 6:20PM": dt.datetime(2025, 9, 5, 0, 20),
+        "S@T TBD": None,
+    }
