@@ -106,12 +106,9 @@ def contamination(
     found = found.select(F.col(key).alias("found_key"), F.col("text_hash").alias("found_hash"), "hit_words", "hit_items")
     return (
         docs.withColumn("n_words", F.size(words_of(F.col(text))))
-        .join(
-            found,
-            F.col(key).eqNullSafe(F.col("found_key")) & (F.xxhash64(F.col(text)) == F.col("found_hash")),
-            "left",
-        )
-        .drop("found_key", "found_hash")
+        .withColumn("text_hash", F.xxhash64(F.col(text)))  # a column, so that the join need not move the text
+        .join(found, F.col(key).eqNullSafe(F.col("found_key")) & (F.col("text_hash") == F.col("found_hash")), "left")
+        .drop("found_key", "found_hash", "text_hash")
         .withColumn("hit_words", F.coalesce("hit_words", F.array().cast("array<int>")))
         .withColumn("hit_items", F.coalesce("hit_items", F.array().cast("array<string>")))
         .withColumn(
