@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from linewise.llm.credentials import BASE_KINDS, find_credentials, spans_text
 from linewise.llm.decontamination import contamination
 from linewise.llm.packing import pack
+from linewise.llm.page_text import extract_main_text
+from linewise.llm.quality import judge
+from linewise.llm.sharding import shuffle_into_shards
+from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import prepare
 
 
@@ -55,3 +59,56 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents that people have labelled as good."""
+    return table(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule counts of every document and whether it is kept for training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return judge(docs, trusted_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "ratio",
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document goes when the corpus is shuffled into 40 shards of equal row counts."""
+    return shuffle_into_shards(table(spark, folder, "documents"), shards=40).select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.col("shard").cast("int").alias("shard"),
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    texts = extract_main_text(table(spark, folder, "pages"), into="text")
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a lexicon learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lexicon = learn_lexicon(docs, table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon, into="score").select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
