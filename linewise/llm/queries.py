@@ -10,6 +10,7 @@ from linewise.llm.decontamination import contamination
 from linewise.llm.packing import pack
 from linewise.llm.page_text import extract_main_text
 from linewise.llm.quality import judge
+from linewise.llm.repeats import remove_repeats
 from linewise.llm.sharding import shuffle_into_shards
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import prepare
@@ -112,3 +113,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more from earlier in the corpus."""
+    lengths = F.transform("removed", lambda s: s["end"] - s["start"])
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
