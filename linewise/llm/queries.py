@@ -12,6 +12,7 @@ from linewise.llm.page_text import extract_main_text
 from linewise.llm.quality import judge
 from linewise.llm.repeats import remove_repeats
 from linewise.llm.sharding import shuffle_into_shards
+from linewise.llm.similar_sets import link_similar
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import prepare
 
@@ -125,3 +126,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its smallest id."""
+    return link_similar(table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id")
+    )
