@@ -169,7 +169,7 @@ def movement_training_rows(odds: DataFrame) -> DataFrame:
         F.col("prev_id").alias("id"), F.col("moved_now").alias("label")
     )
     labelled = rows.join(following, "id")
-    holdout = (F.abs(F.xxhash64(*GAME_KEY)) % 10) < HOLDOUT_BUCKETS
+    holdout = F.pmod(F.xxhash64(*GAME_KEY), F.lit(10)) < HOLDOUT_BUCKETS
     return labelled.withColumn("split", F.when(holdout, F.lit("test")).otherwise(F.lit("train")))
 
 

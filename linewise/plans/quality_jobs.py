@@ -139,7 +139,8 @@ GROUP BY sport, game_id
 def games_without_odds(spark: SparkSession, root: str) -> DataFrame:
     """Games with no odds snapshot at all."""
     games = tables.games(spark, root)
-    keys = tables.odds(spark, root).select(*GAME_KEY)
+    # Distinct keys are few, and finding them combines rows before the shuffle.
+    keys = tables.odds(spark, root).select(*GAME_KEY).distinct()
     return games.join(keys, GAME_KEY, "left_anti").select(*schemas.GAME_COLUMNS)
 
 

@@ -75,6 +75,6 @@ def sample_odds_for_audit(
     not depend on partitioning, needs no shuffle, and a larger ``fraction`` only adds rows.
     """
     odds = tables.odds(spark, root)
-    draw = (F.abs(F.xxhash64(F.col("id"), F.lit(seed))) % 1_000_000_007) / F.lit(1_000_000_007.0)
+    draw = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     sampled = odds.withColumn("draw", draw).filter(F.col("draw") < fraction)
     return sampled.select("provider", *[c for c in schemas.ODDS_COLUMNS if c != "provider"], "draw")
