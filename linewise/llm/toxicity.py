@@ -55,6 +55,9 @@ _DIGITS = str.maketrans(DIGIT_FORMS)
 _WORD = re.compile(r"[^\W\d_]+")
 
 STEM_LENGTHS = (4, 5, 6, 8)
+# How improbable (as a negative natural logarithm) a stem's lean to toxic texts must be by chance;
+# tens of thousands of stems are tried.
+MIN_SURPRISE = 10
 
 
 def fold(text: str) -> str:
@@ -163,9 +166,11 @@ def learn_lexicon(
         .where(F.col("n_toxic") + F.col("n_clean") >= 3)
     )
     weight = F.log((F.col("n_toxic") + 0.1) / (toxic + 1)) - F.log((F.col("n_clean") + 0.5) / (clean + 1))
+    by_chance = (F.col("n_toxic") + F.col("n_clean")) * toxic / (toxic + clean)
+    surprise = F.col("n_toxic") * F.log((F.col("n_toxic") + 1e-9) / by_chance)
     telling = (
         counted.withColumn("weight", weight)
-        .where((F.col("weight") >= 2) & (F.col("n_toxic") >= 3))
+        .where((F.col("weight") >= 2) & (surprise >= MIN_SURPRISE))
         .orderBy(F.desc(F.col("weight") * F.col("n_toxic")), "stem")
         .limit(entries)
         .collect()
