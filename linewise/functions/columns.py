@@ -158,6 +158,11 @@ def total_text(c: Column | str) -> Column:
     )
 
 
+def line_total(c: Column | str) -> Column:
+    """The total of a posted line, which an O or U may precede (``O 47.5``)."""
+    return total_text(F.regexp_replace(trim_ws(c), r"^[OoUu]\s*", ""))
+
+
 def signed_moneyline(c: Column | str) -> Column:
     """Moneyline as text with '+' before positive prices; NULL stays NULL."""
     v = col_(c)

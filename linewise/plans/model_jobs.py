@@ -27,6 +27,7 @@ from linewise.operators.latest import GAME_KEY
 from linewise.operators.movement import FIELDS, changed
 from linewise.operators.players import newest_per_player_season
 from linewise.operators.sequences import previous_rows
+from linewise.session import fresh_dir
 from linewise.sources import tables
 
 # ---- team strength ---------------------------------------------------------------------
@@ -145,7 +146,8 @@ HOLDOUT_BUCKETS = 2
 
 
 def movement_training_rows(odds: DataFrame) -> DataFrame:
-    """Per snapshot: features from it and the one before, and whether the next one moved."""
+    """Per snapshot: features from it and the one before, and whether the next one moved
+    (``label``, null for the latest snapshot of a game)."""
     carry = ["id", "updated_at", "provider"] + [c for _, c, _ in FIELDS]
     pairs = previous_rows(odds.select(*GAME_KEY, *carry), GAME_KEY, ["updated_at", "id"], carry)
     changes = sum(changed(F.col(c), F.col(f"prev_{c}")).cast("int") for _, c, _ in FIELDS)
@@ -165,10 +167,18 @@ def movement_training_rows(odds: DataFrame) -> DataFrame:
         .cast("double")
         .alias("provider_changed"),
     )
-    following = rows.filter(F.col("prev_id").isNotNull()).select(
-        F.col("prev_id").alias("id"), F.col("moved_now").alias("label")
+    # Every row tells the snapshot before it whether it moved, so the history is read once.
+    own = F.struct("id", F.struct(*MOVEMENT_FEATURES).alias("own"), F.lit(None).cast("double").alias("label"))
+    told = F.struct(
+        F.col("prev_id").alias("id"), F.lit(None).alias("own"), F.col("moved_now").alias("label")
+    )
+    said = rows.select(*GAME_KEY, F.explode(F.array(own, told)).alias("said")).select(*GAME_KEY, "said.*")
+    labelled = (
+        said.filter(F.col("id").isNotNull())
+        .groupBy(*GAME_KEY, "id")
+        .agg(F.max("own").alias("own"), F.max("label").alias("label"))
+        .select(*GAME_KEY, "id", "own.*", "label")
     )
-    labelled = rows.join(following, "id")
     holdout = F.pmod(F.xxhash64(*GAME_KEY), F.lit(10)) < HOLDOUT_BUCKETS
     return labelled.withColumn("split", F.when(holdout, F.lit("test")).otherwise(F.lit("train")))
 
@@ -176,15 +186,17 @@ def movement_training_rows(odds: DataFrame) -> DataFrame:
 def movement_predictor(spark: SparkSession, root: str) -> DataFrame:
     """Probability that a game's line moves at its next snapshot, learned from its history.
 
-    Trained on 80% of game keys; every labelled snapshot is scored, with ``split`` telling
-    training rows from held-out ones.
+    Trained on 80% of game keys; ``split`` tells their snapshots from held-out ones. Every
+    snapshot is scored. ``moved_next`` is null for the latest of a game, whose next is to come.
     """
-    data = movement_training_rows(tables.odds(spark, root)).persist()
+    folder = fresh_dir(spark, "movement-rows")
+    movement_training_rows(tables.odds(spark, root)).write.parquet(folder)
+    data = spark.read.parquet(folder)
+    known = data.filter((F.col("split") == "train") & F.col("label").isNotNull())
     assembler = VectorAssembler(inputCols=MOVEMENT_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    model = Pipeline(stages=[assembler, lr]).fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select(
+    model = Pipeline(stages=[assembler, lr]).fit(known)
+    return model.transform(data).select(
         *GAME_KEY,
         "id",
         "split",

@@ -273,49 +273,47 @@ WITH f AS (
 SELECT * FROM f WHERE len(failed) > 0
 """
 
-# AWAY@HOME CLOCK, where the clock is an "h:mm am/pm" text (spaces allowed) or the last word.
-KEY_PARTS = r"^([^@]*)@(.*?) +((?i:[0-9]{1,2}:[0-9]{2} *[ap]m)|[^ ]*)$"
+# The clock of a key is a time at its very end, or else its last word.
+KEY_TIME = r"[0-9]{1,2}:[0-9]{2}\s*[AaPp][Mm]$"
 
 
 def equivalent_game_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Stored keys naming the same teams and clock written differently (case, spaces)."""
-    games = tables.games(spark, root)
-    gid = F.col("game_id")
-    ok = gid.rlike(KEY_PARTS)
-
-    def part(i: int) -> F.Column:
-        return F.regexp_extract(gid, KEY_PARTS, i)
+    """Stored keys naming the same teams and clock written differently (case, white space)."""
 
     def squash(c: F.Column) -> F.Column:
-        return F.lower(F.regexp_replace(c, r"(?U)\s", ""))
-
-    canonical = F.when(
-        ok,
-        F.concat(
-            F.col("sport"),
-            F.lit("|"),
-            squash(part(1)),
-            F.lit("@"),
-            squash(part(2)),
-            F.lit(" "),
-            F.upper(F.regexp_replace(part(3), " ", "")),
-        ),
+        return F.regexp_replace(c, r"(?U)\s", "")
+
+    key = F.regexp_replace("game_id", r"(?U)\s+$", "")
+    at = F.instr(key, "@")
+    rest = F.substring(key, at + 1, F.char_length(key))
+    time = F.regexp_extract("rest", "(?U)" + KEY_TIME, 0)
+    clock = F.when(time != "", time).otherwise(F.regexp_extract("rest", r"(?U)\S*$", 0))
+    parts = (
+        tables.games(spark, root)
+        .select("sport", "game_id", F.substring(key, F.lit(1), at - 1).alias("away"), rest.alias("rest"))
+        .withColumn("clock", clock)
+        .withColumn("home", F.substring("rest", F.lit(1), F.char_length("rest") - F.char_length("clock")))
     )
-    keyed = games.select(canonical.alias("canonical"), "game_id").filter(
-        F.col("canonical").isNotNull()
+    canonical = F.concat(
+        "sport", F.lit("|"), squash(F.lower("away")), F.lit("@"), squash(F.lower("home")), F.lit(" "), squash(F.upper("clock"))
     )
-    grouped = keyed.groupBy("canonical").agg(F.array_sort(F.collect_set("game_id")).alias("keys"))
+    grouped = parts.groupBy(canonical.alias("canonical")).agg(F.array_sort(F.collect_set("game_id")).alias("keys"))
     return grouped.select("canonical", "keys", F.size("keys").cast("int").alias("n_keys")).filter(
-        F.col("n_keys") >= 2
+        F.col("canonical").isNotNull() & (F.col("n_keys") >= 2)
     )
 
 
-EQUIVALENT_GAME_KEYS_SQL = f"""
-WITH k AS (
-  SELECT sport || '|' || lower(regexp_replace(regexp_extract(game_id, '{KEY_PARTS}', 1), '\\s', '', 'g'))
-    || '@' || lower(regexp_replace(regexp_extract(game_id, '{KEY_PARTS}', 2), '\\s', '', 'g'))
-    || ' ' || upper(replace(regexp_extract(game_id, '{KEY_PARTS}', 3), ' ', '')) AS canonical, game_id
-  FROM games WHERE regexp_matches(game_id, '{KEY_PARTS}'))
+EQUIVALENT_GAME_KEYS_SQL = rf"""
+WITH r AS (
+  SELECT sport, game_id, CASE WHEN contains(game_id, '@') THEN split_part(game_id, '@', 1) ELSE '' END AS away,
+    regexp_replace(regexp_replace(game_id, '^[^@]*@', ''), '\s+$', '') AS rest FROM games),
+c AS (
+  SELECT *, CASE WHEN regexp_matches(rest, '{KEY_TIME}') THEN regexp_extract(rest, '{KEY_TIME}')
+                 ELSE regexp_extract(rest, '\S*$') END AS clock FROM r),
+k AS (
+  SELECT game_id, sport || '|' || regexp_replace(lower(away), '\s', '', 'g') || '@' ||
+    regexp_replace(lower(left(rest, length(rest) - length(clock))), '\s', '', 'g') || ' ' ||
+    regexp_replace(upper(clock), '\s', '', 'g') AS canonical FROM c)
 SELECT canonical, list_sort(list(DISTINCT game_id)) AS keys, CAST(count(DISTINCT game_id) AS INT) AS n_keys
-FROM k GROUP BY canonical HAVING count(DISTINCT game_id) >= 2
+FROM k WHERE canonical IS NOT NULL GROUP BY canonical HAVING count(DISTINCT game_id) >= 2
 """

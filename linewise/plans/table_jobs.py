@@ -16,7 +16,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from linewise import schemas
 from linewise.operators import merges
 from linewise.session import fresh_dir
-from linewise.sources import feeds, fs, store, tables
+from linewise.plans import board_jobs
+from linewise.sources import feeds, steps, store, tables
 from linewise.sources.refresh_state import RefreshState
 
 ODDS_FEEDS = ["scoreboard", "nfl_sportsbook", "mlb_sportsbook"]
@@ -111,19 +112,11 @@ def append_odds_history(spark: SparkSession, root: str, history_root: str | None
     """Append every new snapshot of the odds feeds, exactly once across restarts and replays.
 
     ``history_root`` keeps the appended snapshots (partitioned by sport) and the ledger of
-    applied payloads; running again skips applied payloads and ids already stored.
+    applied payloads; running again skips applied payloads and ids already stored. Games and
+    player statistics stay as they are.
     """
-    state = RefreshState(
-        spark,
-        history_root or fresh_dir(spark, "odds_history"),
-        seed_games=tables.empty(spark, "games"),
-        seed_odds=tables.odds(spark, root),
-        seed_stats=tables.empty(spark, "player_stats"),
-    )
-    payloads = tables.payloads(spark, root, ODDS_FEEDS)
-    pending = payloads.join(state.ledger().select("payload_id"), "payload_id", "left_anti")
-    new = merges.append_new_ids(state.odds(), odds_batch(pending))
-    state.commit(tables.empty(spark, "games"), tables.empty(spark, "player_stats"), new, pending)
+    state = open_state(spark, root, history_root or fresh_dir(spark, "odds_history"))
+    append_payload_odds(state, tables.payloads(spark, root, ODDS_FEEDS))
     return state.odds()
 
 
@@ -131,29 +124,46 @@ def append_odds_history(spark: SparkSession, root: str, history_root: str | None
 
 
 def open_state(spark: SparkSession, root: str, state_root: str) -> RefreshState:
-    return RefreshState(
-        spark,
-        state_root,
-        seed_games=tables.games(spark, root),
-        seed_odds=tables.odds(spark, root),
-        seed_stats=tables.player_stats(spark, root),
-    )
+    """The refresh state at ``state_root``, which builds on the tables of ``root``.
+
+    With ``state_root`` equal to ``root`` the tables are refreshed in place."""
+    steps.begin(spark, state_root, root)
+    return RefreshState(spark, state_root)
+
+
+def append_payload_odds(state: RefreshState, payloads: DataFrame) -> int | None:
+    """Append the snapshots of payloads not yet applied and quarantine the unusable records of
+    all their feeds, as one committed step; None if none is pending."""
+    pending = state.pending(payloads, full=False).persist()
+    if pending.isEmpty():
+        pending.unpersist()
+        return None
+    pages, board_pages = feeds.parsed_pages(pending)
+    snapshots = odds_batch(pending, pages).persist()
+    changes = {
+        "odds": merges.append_new_ids(state.odds(), snapshots),
+        "rejects": feeds.feed_rejects(pending, pages, board_pages),
+    }
+    step = state.commit(changes, pending, full=False)
+    for df in (snapshots, board_pages, pages, pending):
+        df.unpersist()
+    return step
 
 
 def apply_payloads(state: RefreshState, payloads: DataFrame) -> int | None:
     """Apply every payload not yet in the ledger as one committed step; None if none pending.
 
     Each feed of the pending documents is parsed once and reused by every merge of the step.
+    Unusable records are quarantined and do not hold up the others.
     """
-    pending = payloads.join(state.ledger().select("payload_id"), "payload_id", "left_anti")
-    pending = feeds.spread_for_parsing(pending).persist()
+    pending = feeds.spread_for_parsing(state.pending(payloads)).persist()
     if pending.isEmpty():
         pending.unpersist()
         return None
-    pages = feeds.sportsbook_pages(pending).persist()
-    board_pages = feeds.leaderboard_pages(pending).persist()
+    pages, board_pages = feeds.parsed_pages(pending)
     scoreboard = feeds.scoreboard_records(pending).persist()
     schedule = feeds.schedule_records(pending).persist()
+    snapshots = odds_batch(pending, pages, scoreboard).persist()
     games = state.games()
     nfl = merges.insert_if_absent(
         games.filter(F.col("sport") == "NFL"),
@@ -168,11 +178,14 @@ def apply_payloads(state: RefreshState, payloads: DataFrame) -> int | None:
         schemas.GAME_COLUMNS,
     )
     other = games.filter(~F.col("sport").isin("NFL", "MLB") | F.col("sport").isNull())
-    new_games = nfl.unionByName(mlb).unionByName(other)
-    new_stats = merges.upsert_player_stats(state.player_stats(), stats_batch(pending, board_pages))
-    new_odds = merges.append_new_ids(state.odds(), odds_batch(pending, pages, scoreboard))
-    step = state.commit(new_games, new_stats, new_odds, pending.select("payload_id"))
-    for df in (schedule, scoreboard, board_pages, pages, pending):
+    changes = {
+        "games": nfl.unionByName(mlb).unionByName(other),
+        "player_stats": merges.upsert_player_stats(state.player_stats(), stats_batch(pending, board_pages)),
+        "odds": merges.append_new_ids(state.odds(), snapshots),
+        "rejects": feeds.feed_rejects(pending, pages, board_pages),
+    }
+    step = state.commit(changes, pending)
+    for df in (snapshots, schedule, scoreboard, board_pages, pages, pending):
         df.unpersist()
     return step
 
@@ -192,7 +205,8 @@ def _summary(spark: SparkSession, state: RefreshState, step) -> DataFrame:
 def refresh_all_feeds(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Apply all five feeds of the stored payloads to games, odds and player_stats.
 
-    Returns one row per table with its size after the refresh and the committed step.
+    Returns one row per table with its size after the refresh and the committed step. All jobs
+    can then read ``state_root`` like any other tables folder.
     """
     state = open_state(spark, root, state_root or fresh_dir(spark, "refresh"))
     step = apply_payloads(state, tables.scan_table(spark, root, "payloads"))
@@ -200,33 +214,56 @@ def refresh_all_feeds(spark: SparkSession, root: str, state_root: str | None = N
 
 
 def resume_after_stop(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """Apply the earlier half of the runs, stop, resume over all payloads, and compare the
-    result with a single uninterrupted refresh: every payload must be applied exactly once.
+    """Finish the refresh that stopped at ``state_root``: what it had committed stays, and the
+    payloads that its ledger lacks are applied. Returns every payload with the step that applied it.
     """
-    payloads = tables.scan_table(spark, root, "payloads")
-    base = state_root or fresh_dir(spark, "resume")
-    runs = payloads.select("run_id").distinct()
-    cutoff = runs.agg(F.percentile_approx("run_id", 0.5)).first()[0]
-    resumed = open_state(spark, root, f"{base}/resumed")
-    if cutoff is not None:
-        apply_payloads(resumed, payloads.filter(F.col("run_id") <= cutoff))
-    apply_payloads(resumed, payloads)
-    single = open_state(spark, root, f"{base}/single")
-    apply_payloads(single, payloads)
-
-    def same(a: DataFrame, b: DataFrame) -> bool:
-        return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-    rows = []
-    for name in ("games", "odds", "player_stats"):
-        a = getattr(resumed, name)()
-        b = getattr(single, name)()
-        rows.append((name, a.count(), b.count(), same(a, b)))
-    ledger = resumed.ledger()
-    applied_twice = ledger.groupBy("payload_id").count().filter(F.col("count") > 1).count()
-    rows.append(("applied_payloads", ledger.count(), single.ledger().count(), applied_twice == 0))
-    return spark.createDataFrame(
-        rows, "table string, rows_resumed bigint, rows_single_pass bigint, identical boolean"
+    state = open_state(spark, root, state_root or fresh_dir(spark, "refresh"))
+    apply_payloads(state, tables.scan_table(spark, root, "payloads"))
+    return state.ledger().filter("full").select("payload_id", "step")
+
+
+def refreshed_odds_dashboard(
+    spark: SparkSession,
+    root: str,
+    state_root: str | None = None,
+    option: str = "all",
+    as_of: str | None = None,
+    date: str | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Refresh the tables from all documents and show both sports' boards from the result.
+
+    The number of games shown per sport and their newest update are written to ``summary``
+    under ``state_root``."""
+    state = open_state(spark, root, state_root or fresh_dir(spark, "dashboard"))
+    apply_payloads(state, tables.scan_table(spark, root, "payloads"))
+    shown = {"option": option, "as_of": as_of, "date": date, "pattern": pattern}
+    store.write_version(board_jobs.board_summary(spark, state.root, **shown), f"{state.root}/summary")
+    nfl = board_jobs.nfl_odds_board(spark, state.root, **shown).withColumn("sport", F.lit("NFL"))
+    mlb = board_jobs.mlb_odds_board(spark, state.root, **shown).withColumns(
+        {"sport": F.lit("MLB"), "spread": F.lit(None).cast("string")}
+    )
+    return nfl.unionByName(mlb).select(
+        "sport", "game_id", "position", "game_date", "matchup", "spread", "total", "moneyline_home", "moneyline_away",
+        "last_updated",
+    )
+
+
+def rebuild_from_documents(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Fill new tables in the empty folder ``target_root`` from every stored document.
+
+    Returns the new games with the number and newest time of their snapshots."""
+    state = RefreshState(spark, target_root or fresh_dir(spark, "rebuilt"))
+    apply_payloads(state, tables.scan_table(spark, root, "payloads"))
+    key = ["sport", "game_id"]
+    lines = state.odds().groupBy(*key).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.max("updated_at").alias("last_update")
+    )
+    return state.games().join(lines, key, "left").select(
+        *key,
+        *[c for c in schemas.GAME_COLUMNS if c not in key],
+        F.coalesce("snapshots", F.lit(0)).cast("long").alias("snapshots"),
+        "last_update",
     )
 
 
@@ -236,19 +273,20 @@ def init_tables(
     """Create missing empty tables with their fixed schemas; optionally empty player_stats.
 
     A table present in ``root`` is kept as it is. Missing ones, and ``player_stats`` when
-    ``reset_stats`` is set, get a new empty version under ``store_root``.
+    ``reset_stats`` is set, are written as one step under ``store_root``, from which every job
+    then reads all tables; it may be ``root`` itself.
     """
-    target = store_root or fresh_dir(spark, "tables")
-    out = []
+    state = open_state(spark, root, store_root or fresh_dir(spark, "tables"))
+    status = {}
     for name in ("games", "odds", "player_stats"):
-        present = fs.exists(spark, tables.table_path(spark, root, name))
-        if present and not (name == "player_stats" and reset_stats):
-            rows = tables.scan_table(spark, root, name).count()
-            out.append((name, "kept", rows, tables.table_path(spark, root, name)))
-            continue
-        path = store.write_version(tables.empty(spark, name), f"{target}/{name}")
-        out.append((name, "reset" if present else "created", 0, path))
-    return spark.createDataFrame(out, "table string, status string, rows bigint, location string")
+        present = tables.is_stored(spark, state.root, name)
+        reset = present and name == "player_stats" and reset_stats
+        status[name] = "reset" if reset else "kept" if present else "created"
+    changes = {name: tables.empty(spark, name) for name, s in status.items() if s != "kept"}
+    if changes:
+        state.commit(changes)
+    rows = [(name, s, tables.scan_table(spark, state.root, name).count(), state.root) for name, s in status.items()]
+    return spark.createDataFrame(rows, "table string, status string, rows bigint, location string")
 
 
 # ---- compaction ------------------------------------------------------------------------

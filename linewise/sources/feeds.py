@@ -301,7 +301,7 @@ def sportsbook_records(pages: DataFrame, sport: str) -> DataFrame:
         away_p.alias("away_pitcher"),
         home_p.alias("home_pitcher"),
         spread.alias("spread_details"),
-        C.total_text(a["second_cell_line"]).alias("over_under"),
+        C.line_total(a["second_cell_line"]).alias("over_under"),
         C.moneyline_text(F.try_element_at(h["prices"], F.lit(-1))).alias("moneyline_home"),
         C.moneyline_text(F.try_element_at(a["prices"], F.lit(-1))).alias("moneyline_away"),
     )

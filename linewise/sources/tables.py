@@ -3,7 +3,8 @@
 A table lives at ``{root}/{name}.parquet`` or ``{root}/{name}`` (a folder of Parquet
 files, optionally partitioned by ``sport``). Reading with the declared schema keeps
 types stable whatever the files carry, and lets Spark prune columns and push filters
-such as ``sport = 'NFL'`` into the scan.
+such as ``sport = 'NFL'`` into the scan. Where a refresh has committed steps (see
+``linewise.sources.steps``), every table is read as its newest step left it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linewise import schemas
 from linewise.session import prepare
-from linewise.sources import fs
+from linewise.sources import fs, steps
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -26,16 +27,41 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def scan_table(spark: SparkSession, root: str, name: str, sport: str | None = None) -> DataFrame:
-    """Read a stored table with its fixed schema; ``sport`` keeps one sport's rows."""
-    prepare(spark)
+def _contents(spark: SparkSession, root: str, name: str, until: int | None = None) -> DataFrame:
+    """The table after the last committed step, or after the step ``until``."""
     schema = schemas.TABLE_SCHEMAS[name]
+    columns = schema.fieldNames()
+    paths = steps.written(spark, root, name, until)
+    if paths:
+        # Each step holds the whole table, but for the odds history, to which steps only add.
+        chosen = paths if name == "odds" else paths[-1:]
+        reader = spark.read.schema(schema).option("basePath", steps.folder(root, name))
+        changed = reader.parquet(*chosen).select(*columns)
+        if name != "odds":
+            return changed
+    base = steps.base_of(spark, root)
     path = table_path(spark, root, name)
-    if not fs.exists(spark, path):
-        df = spark.createDataFrame([], schema)
+    if base is not None:
+        stored = _contents(spark, base[0], name, base[1])
+    elif fs.exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path).select(*columns)
     else:
-        df = spark.read.schema(schema).parquet(path)
-    df = df.select(*[f.name for f in schema.fields])
+        stored = spark.createDataFrame([], schema)
+    return stored.unionByName(changed) if paths else stored
+
+
+def is_stored(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the folder, or one that it builds on, holds the table."""
+    if steps.written(spark, root, name) or fs.exists(spark, table_path(spark, root, name)):
+        return True
+    base = steps.base_of(spark, root)
+    return base is not None and is_stored(spark, base[0], name)
+
+
+def scan_table(spark: SparkSession, root: str, name: str, sport: str | None = None) -> DataFrame:
+    """Read a stored table with its fixed schema; ``sport`` keeps one sport's rows."""
+    prepare(spark)
+    df = _contents(spark, root, name)
     if sport is not None:
         if "sport" not in df.columns:
             raise ValueError(f"table {name} has no sport column")

@@ -80,6 +80,11 @@ def test_moneyline_text(spark, text, expected):
     assert one(spark, C.moneyline_text("v"), text) == expected
 
 
+@pytest.mark.parametrize("text, expected", [("47.5", 47.5), ("O 47.5", 47.5), ("u44", 44.0), ("O", None), (None, None)])
+def test_line_total(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "t string").select(C.line_total("t")).first()[0] == expected
+
+
 @pytest.mark.parametrize("text, expected", [("47.5", 47.5), ("O 47.5", None), ("44", 44.0), (None, None)])
 def test_total_text(spark, text, expected):
     assert one(spark, C.total_text("v"), text) == expected

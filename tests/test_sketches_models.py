@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise import schemas
+from linewise.operators.latest import latest_odds
 from linewise.plans import model_jobs, player_jobs, quality_jobs, sketch_jobs, table_jobs
 from linewise.sources import tables
 from sql_check import duck
@@ -93,8 +94,11 @@ def test_audit_sample_is_reproducible_and_nested(spark, root):
 
 def test_movement_predictor_beats_constant_on_held_out_games(spark, root):
     scored = model_jobs.movement_predictor(spark, root)
+    latest = latest_odds(tables.odds(spark, root)).select("sport", "game_id", "id")
+    unknown = scored.filter("moved_next IS NULL AND p_move IS NOT NULL").select("sport", "game_id", "id")
+    assert unknown.exceptAll(latest).isEmpty() and latest.exceptAll(unknown).isEmpty()
     train_rate = scored.filter("split = 'train'").agg(F.avg("moved_next")).first()[0]
-    test = scored.filter("split = 'test'").select("moved_next", "p_move").collect()
+    test = scored.filter("split = 'test' AND moved_next IS NOT NULL").select("moved_next", "p_move").collect()
     assert test
 
     def logloss(y, p):

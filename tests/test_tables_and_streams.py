@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linewise import schemas
 from linewise.operators import merges
-from linewise.plans import table_jobs
-from linewise.sources import store, tables
+from linewise.plans import board_jobs, table_jobs
+from linewise.sources import steps, store, tables
 from linewise.streaming import jobs
 
 T = dt.datetime(2025, 6, 1, 12, 0)
@@ -95,13 +95,15 @@ def test_refresh_is_exactly_once_after_a_stop(spark, folder):
     first_run = payloads.agg(F.min("run_id")).first()[0]
     table_jobs.apply_payloads(stopped, payloads.filter(F.col("run_id") == first_run))
     # Simulate a stop after the tables of the next step were written but before its ledger.
-    step = stopped.next_step()
+    step = steps.next_step(spark, stopped.root)
     junk = stopped.games().limit(1)
-    junk.write.parquet(store.version_path(f"{base}/stopped/games", step))
-    junk.write.parquet(store.version_path(f"{base}/stopped/player_stats", step))
+    junk.write.parquet(steps.path(stopped.root, "games", step))
     assert stopped.committed_steps() == [1]
 
-    table_jobs.apply_payloads(stopped, payloads)
+    resumed = table_jobs.resume_after_stop(spark, folder, stopped.root)
+    assert sorted(r.payload_id for r in resumed.collect()) == sorted(
+        r.payload_id for r in payloads.select("payload_id").distinct().collect()
+    )
     assert table_jobs.apply_payloads(stopped, payloads) is None
     for name in ("games", "odds", "player_stats"):
         a, b = getattr(stopped, name)(), getattr(single, name)()
@@ -110,6 +112,41 @@ def test_refresh_is_exactly_once_after_a_stop(spark, folder):
     assert ids == 0
 
 
+def scoreboard(home, total):
+    """A made-up scoreboard document with one game."""
+    sides = [{"homeAway": "home", "team": {"name": home}}, {"homeAway": "away", "team": {"name": "Owls"}}]
+    odds = [{"provider": {"name": "p"}, "overUnder": total, "moneylineHome": -120, "moneylineAway": 100}]
+    event = {"id": "1", "date": "2025-09-14T17:25Z", "competitions": [{"competitors": sides, "odds": odds}]}
+    return json.dumps({"events": [event]})
+
+
+def test_boards_read_what_a_refresh_wrote(spark, tmp_path):
+    docs = [(1, "scoreboard", 1, T, scoreboard("Larks", 44.5)), (1, "scoreboard", 2, T, "{broken")]
+    root = str(tmp_path / "tables")
+    spark.createDataFrame(docs, schemas.PAYLOADS).write.parquet(f"{root}/payloads.parquet")
+    odds_df(spark, [(1, "Old", 40.0, 100, 0)]).write.parquet(f"{root}/odds.parquet")
+    old = [("Old", "NFL", "1:00PM", dt.date(2025, 9, 1), "Elks", "Rams", None, None)]
+    spark.createDataFrame(old, schemas.GAMES).write.parquet(f"{root}/games.parquet")
+    state_root = str(tmp_path / "refreshed")
+    shown = table_jobs.refreshed_odds_dashboard(spark, root, state_root)
+    assert {(r.matchup, r.total) for r in shown.collect()} == {("Owls @ Larks", "44.5"), ("Rams @ Elks", "40.0")}
+    assert tables.odds(spark, state_root).count() == 2
+    one = board_jobs.nfl_odds_board(spark, state_root, option="date", date="2025-09-01", pattern="elk")
+    assert [(r.game_id, r.position) for r in one.collect()] == [("Old", 1)]
+    assert board_jobs.nfl_odds_board(spark, state_root, option="date", date="2025-09-01", pattern="lark").isEmpty()
+    state = table_jobs.open_state(spark, root, state_root)
+    assert [r.payload_id for r in state.rejects().collect()] == [2]
+    # An append to the history alone leaves the other tables as they are.
+    later = spark.createDataFrame([(2, "scoreboard", 3, T, scoreboard("Wrens", 50))], schemas.PAYLOADS)
+    table_jobs.append_payload_odds(state, later)
+    assert (state.games().count(), state.odds().count()) == (2, 3)
+    # A full refresh still takes that document's game, and its snapshot not twice.
+    table_jobs.apply_payloads(state, later)
+    assert (state.games().count(), state.odds().count()) == (3, 3)
+    rebuilt = table_jobs.rebuild_from_documents(spark, root).collect()
+    assert [(r.home_team, r.snapshots) for r in rebuilt] == [("Larks", 1)]
+
+
 def land(spark, df, base, parts):
     """Write ``df`` as a landing folder of ``parts`` files, one sub-folder per file."""
     for i, part in enumerate(parts):
@@ -201,15 +238,13 @@ def test_init_tables_creates_missing_and_resets_on_request(spark, tmp_path, smal
     empty_root.mkdir()
     out = {r.table: r for r in table_jobs.init_tables(spark, str(empty_root), str(tmp_path / "store")).collect()}
     assert {t: r.status for t, r in out.items()} == {"games": "created", "odds": "created", "player_stats": "created"}
-    created = spark.read.schema(schemas.ODDS).parquet(out["odds"].location)
+    created = tables.scan_table(spark, out["odds"].location, "odds")
     assert created.count() == 0 and created.columns == schemas.ODDS.fieldNames()
     kept = {r.table: r.status for r in table_jobs.init_tables(spark, small_root, str(tmp_path / "s2"), reset_stats=True).collect()}
     assert kept == {"games": "kept", "odds": "kept", "player_stats": "reset"}
 
 
 def test_board_export_is_partitioned_by_sport(spark, tmp_path, small_root):
-    from linewise.plans import board_jobs
-
     target = tmp_path / "export"
     out = board_jobs.odds_board_export(spark, small_root, str(target))
     version = sorted(p for p in target.iterdir() if p.name.startswith("version-"))[-1]
