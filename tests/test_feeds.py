@@ -143,7 +143,7 @@ def test_sportsbook_rows(payloads):
     )
     # No moneyline cell: the last price is the total's, as the page shows it.
     cats = nfl[13_000_005]
-    assert cats.over_under is None and cats.moneyline_away == -115 and cats.moneyline_home is None
+    assert cats.over_under == 44.5 and cats.moneyline_away == -115 and cats.moneyline_home is None
     mlb = {r.seq: r for r in feeds.sportsbook_rows(payloads, "MLB").collect()}
     m = mlb[15_000_000]
     assert m.game_id == "PL Bison@RV Hawks 6:20 pm" and m.spread_details is None
