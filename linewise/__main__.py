@@ -18,6 +18,7 @@ MODULES = [
     "board_jobs",
     "movement_jobs",
     "market_jobs",
+    "meeting_jobs",
     "quality_jobs",
     "player_jobs",
     "sketch_jobs",
@@ -47,7 +48,7 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m linewise", description="Run a linewise job.")
     parser.add_argument("job", nargs="?")
-    parser.add_argument("tables", nargs="?", help="folder holding games, odds, player_stats, payloads")
+    parser.add_argument("tables", nargs="?", help="folder holding games, meetings, odds, player_stats, payloads")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--master", default="local[*]", help="Spark master, or 'none' for the launcher's")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")

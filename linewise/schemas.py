@@ -57,6 +57,17 @@ ODDS_COLUMNS = [
     "updated_at",
 ]
 
+MEETINGS = StructType(
+    [
+        StructField("meeting_id", LongType()),
+        StructField("sport", StringType()),
+        StructField("game_id", StringType()),
+        StructField("start_at", TimestampType()),
+        StructField("home_score", IntegerType()),
+        StructField("away_score", IntegerType()),
+    ]
+)
+
 # Leaderboard statistics in page order (cells 2..28) with their kind of number.
 # "int" is integer text, "float" decimal text, "pct" a percentage stored as a fraction.
 STAT_FIELDS = [
@@ -119,6 +130,7 @@ SEQ_BASE = 1_000_000
 
 TABLE_SCHEMAS = {
     "games": GAMES,
+    "meetings": MEETINGS,
     "odds": ODDS,
     "player_stats": PLAYER_STATS,
     "payloads": PAYLOADS,

@@ -77,6 +77,11 @@ def odds(spark: SparkSession, root: str, sport: str | None = None) -> DataFrame:
     return scan_table(spark, root, "odds", sport).select(*schemas.ODDS_COLUMNS)
 
 
+def meetings(spark: SparkSession, root: str) -> DataFrame:
+    """When each game was played and how it ended; repeat meetings share a game key."""
+    return scan_table(spark, root, "meetings")
+
+
 def player_stats(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "player_stats")
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("games", "odds", "player_stats", "payloads")
+TABLES = ("games", "meetings", "odds", "player_stats", "payloads")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
