@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import columns as C
 from linewise.operators import movement
-from linewise.operators.sequences import previous_rows
+from linewise.operators.sequences import day_segment, previous_rows, prior_maximum
 from linewise.operators.latest import GAME_KEY
 from linewise.sources import tables
 
@@ -232,7 +232,11 @@ STEAM_FIELDS = [
 
 def steam_events(odds: DataFrame, window_minutes: int) -> DataFrame:
     """Per provider, each change of a compared field against that provider's previous
-    snapshot of the game, with its direction, size, time and tumbling window ``w``."""
+    snapshot of the game, with its direction, size, time and episode.
+
+    An episode is a run of changes of one field in one direction, each within
+    ``window_minutes`` of the one before, named by its first time. So two providers in one
+    episode have moved within that time of each other, wherever the clock stood."""
     keys = [*GAME_KEY, "provider"]
     carry = ["id", "updated_at"] + [c for _, c in STEAM_FIELDS]
     pairs = previous_rows(odds.select(*keys, *carry), keys, ["updated_at", "id"], carry)
@@ -247,24 +251,31 @@ def steam_events(odds: DataFrame, window_minutes: int) -> DataFrame:
             F.col("updated_at").alias("at"),
         )
         events = part if events is None else events.unionByName(part)
-    return events.withColumn("w", F.window("at", f"{int(window_minutes)} minutes"))
+    line = [*GAME_KEY, "field", "direction"]
+    times = previous_rows(events.select(*line, "at").distinct(), line, ["at"], ["at"], day_segment("at"))
+    gap = F.unix_seconds("at") - F.unix_seconds("prev_at")
+    begins = times.withColumn("begin", F.when(F.coalesce(gap > 60 * window_minutes, F.lit(True)), F.col("at")))
+    episodes = prior_maximum(begins, line, "at", "begin", day_segment("at"), out="earlier").select(
+        *line, "at", F.coalesce("begin", "earlier").alias("episode")
+    )
+    # The time is part of the key, so a much-quoted game does not end up in one task.
+    return events.join(episodes, [*line, "at"])
 
 
 def steam_moves(
     spark: SparkSession, root: str, window_minutes: int = 30, min_providers: int = 2
 ) -> DataFrame:
-    """Lines that several providers moved the same way within a short window.
+    """Lines that several providers moved the same way within a short time.
 
     Each provider's own snapshots of a game are paired with the one before (per field, a
-    change needs both values non-null and different). Changes are grouped by game, field,
-    direction and tumbling ``window_minutes`` window of the change time; a group with at
-    least ``min_providers`` distinct providers is a steam move. ``leader`` is the provider
+    change needs both values non-null and different). An episode of such changes (see
+    ``steam_events``) with at least ``min_providers`` distinct providers is a steam move;
+    ``window_start`` is the time of its first change. ``leader`` is the provider
     whose change came first (ties to the first name), ``follow_seconds`` the time from the
     first to the last change, ``net_move`` the sum of the changes.
     """
     events = steam_events(tables.odds(spark, root), window_minutes)
-    win = F.col("w")
-    grouped = events.groupBy(*GAME_KEY, "field", "direction", win).agg(
+    grouped = events.groupBy(*GAME_KEY, "field", "direction", "episode").agg(
         F.countDistinct("provider").alias("providers"),
         F.count(F.lit(1)).alias("changes"),
         F.sum("delta").alias("net_move"),
@@ -275,7 +286,7 @@ def steam_moves(
         *GAME_KEY,
         "field",
         "direction",
-        F.col("w.start").alias("window_start"),
+        F.col("episode").alias("window_start"),
         "providers",
         "changes",
         "net_move",
@@ -295,13 +306,19 @@ def _steam_sql() -> str:
     )
     return f"""
 WITH s AS (SELECT *, {lags} FROM odds WINDOW w AS (PARTITION BY sport, game_id, provider ORDER BY updated_at, id)),
-e AS ({parts}),
-g AS (SELECT sport, game_id, field, direction, time_bucket(INTERVAL 30 MINUTE, timezone('UTC', ts)) AS ws,
+c AS ({parts}),
+i AS (SELECT *, lag(ts) OVER (PARTITION BY sport, game_id, field, direction ORDER BY ts) AS p
+      FROM (SELECT DISTINCT sport, game_id, field, direction, ts FROM c)),
+t AS (SELECT sport, game_id, field, direction, ts,
+             max(CASE WHEN p IS NULL OR ts - p > INTERVAL 30 MINUTE THEN ts END)
+               OVER (PARTITION BY sport, game_id, field, direction ORDER BY ts) AS ws FROM i),
+e AS (SELECT * FROM c JOIN t USING (sport, game_id, field, direction, ts)),
+g AS (SELECT sport, game_id, field, direction, ws,
              count(DISTINCT provider) AS providers, count(*) AS changes, sum(delta) AS net_move,
              arg_min(provider, (ts, provider)) AS leader,
              CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS follow_seconds
       FROM e GROUP BY 1, 2, 3, 4, 5)
-SELECT sport, game_id, field, direction, timezone('UTC', ws) AS window_start, providers, changes, net_move,
+SELECT sport, game_id, field, direction, ws AS window_start, providers, changes, net_move,
        leader, follow_seconds
 FROM g WHERE providers >= 2
 """
@@ -316,11 +333,11 @@ def provider_lead_lag(
     """Which providers lead steam moves and how long the others take to follow.
 
     For every steam move (as in ``steam_moves``) and every other provider in it, the
-    follower's first change in the window minus the leader's first change. One row per
+    follower's first change in the episode minus the leader's first change. One row per
     (sport, leader, follower): moves led, and the mean and longest lag in seconds.
     """
     events = steam_events(tables.odds(spark, root), window_minutes)
-    group = [*GAME_KEY, "field", "direction", "w"]
+    group = [*GAME_KEY, "field", "direction", "episode"]
     firsts = events.groupBy(*group, "provider").agg(F.min("at").alias("first_at"))
     moves = firsts.groupBy(*group).agg(
         F.count(F.lit(1)).alias("providers"),
@@ -346,7 +363,13 @@ def _lead_lag_sql() -> str:
     )
     return f"""
 WITH s AS (SELECT *, {lags} FROM odds WINDOW w AS (PARTITION BY sport, game_id, provider ORDER BY updated_at, id)),
-e AS (SELECT *, time_bucket(INTERVAL 30 MINUTE, timezone('UTC', ts)) AS ws FROM ({parts})),
+c AS ({parts}),
+i AS (SELECT *, lag(ts) OVER (PARTITION BY sport, game_id, field, direction ORDER BY ts) AS p
+      FROM (SELECT DISTINCT sport, game_id, field, direction, ts FROM c)),
+t AS (SELECT sport, game_id, field, direction, ts,
+             max(CASE WHEN p IS NULL OR ts - p > INTERVAL 30 MINUTE THEN ts END)
+               OVER (PARTITION BY sport, game_id, field, direction ORDER BY ts) AS ws FROM i),
+e AS (SELECT * FROM c JOIN t USING (sport, game_id, field, direction, ts)),
 f AS (SELECT sport, game_id, field, direction, ws, provider, min(ts) AS first_at FROM e GROUP BY ALL),
 m AS (SELECT sport, game_id, field, direction, ws, count(*) AS providers,
              arg_min(provider, (first_at, provider)) AS leader, min(first_at) AS lead_at

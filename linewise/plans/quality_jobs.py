@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from linewise.operators.latest import GAME_KEY
 from linewise.operators.sequences import prior_maximum
 from linewise.sources import tables
 
-# Ids are grouped into ranges of this many for the running-maximum segments.
-ID_SEGMENT = 1 << 16
+# The running maximum of late arrivals is computed in this many id ranges of about equal size.
+ID_RANGES = 256
 
 
 def team_nicknames(spark: SparkSession, root: str) -> DataFrame:
@@ -177,8 +180,13 @@ def late_arriving_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Rows recorded after a snapshot of the same game with a later time, and by how much."""
     odds = tables.odds(spark, root).filter(F.col("updated_at").isNotNull())
     rows = odds.select("id", *GAME_KEY, "updated_at")
-    seg = F.floor(F.col("id") / ID_SEGMENT).cast("long")
-    with_prior = prior_maximum(rows, GAME_KEY, "id", "updated_at", seg, out="_prior")
+    # Ids leave gaps of any width, so the ranges are cut at quantiles; Bucketizer wants doubles.
+    cuts = rows.approxQuantile("id", [i / ID_RANGES for i in range(1, ID_RANGES)], 0.1 / ID_RANGES)
+    ranges = Bucketizer(
+        splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol="_id", outputCol="_range", handleInvalid="keep"
+    )
+    ranged = ranges.transform(rows.withColumn("_id", F.col("id").cast("double"))).drop("_id")
+    with_prior = prior_maximum(ranged, GAME_KEY, "id", "updated_at", F.col("_range").cast("int"), out="_prior")
     late = with_prior.filter(F.col("_prior") > F.col("updated_at"))
     return late.select(
         "id",

@@ -308,10 +308,11 @@ def compact_odds_history(spark: SparkSession, root: str, target_root: str | None
     The copy is a new version folder; readers keep using the previous one until it is complete.
     """
     compacted = compact_odds(tables.odds(spark, root))
-    # Rows stay spread by id (no task holds a whole month); sorting lets each task write
-    # one partition folder at a time.
+    # Each task gets one range of a month's ids, or a few small months whole, so files are
+    # large and a busy month is still written by many tasks.
+    order = ["sport", "month", "id"]
     path = store.write_version(
-        compacted.sortWithinPartitions("sport", "month"),
+        compacted.repartitionByRange(*order).sortWithinPartitions(*order),
         target_root or fresh_dir(spark, "odds_compacted"),
         partition_by=["sport", "month"],
     )
