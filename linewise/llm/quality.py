@@ -1,8 +1,7 @@
 """Quality rules for texts, with DataFrame functions only.
 
 Counts of words, signs and repetitions catch plain junk. What passes them is judged by a
-likelihood ratio: hashed word n-grams are counted over trusted texts and over the whole raw
-corpus, and a text whose n-grams are much rarer in the trusted texts is rejected.
+likelihood ratio: word n-grams are counted over trusted texts and over the whole raw corpus, and a text whose n-grams are much rarer in the trusted texts is rejected.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.llm.similar_sets import stored
+
 SPACES = r"[ \t\n\x0B\f\r]+"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 REPEAT_WORDS = 8
@@ -19,7 +20,7 @@ REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-BUCKETS = 1 << 16
+UNITS = 1_000_000
 # Mean log-likelihood ratio per n-gram below which a text is rejected.
 MIN_RATIO = -0.5
 
@@ -90,21 +91,11 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _ratio_sum(hashes: Column, weights: Column, size: int) -> Column:
-    """Summed weights of the buckets of all n-grams."""
-    grams = hashes if size == 1 else run_hashes(hashes, size)
-    return F.aggregate(
-        grams, F.lit(0.0), lambda total, h: total + F.get(weights, F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    )
-
-
-def with_counts(docs: DataFrame, text: str = "text", weights: Column | None = None, size: int = 1) -> DataFrame:
-    """``docs`` with the counts that the rules use, ``base_failed`` and ``ratio``: the mean of the
-    n-grams' ``weights`` (0 without weights or n-grams).
+def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the counts that the rules use and ``base_failed``.
 
     A null text has no words and fails. Columns already so named are replaced."""
     body = F.coalesce(F.col(text), F.lit(""))
-    ratio_sum = (lambda h: _ratio_sum(h, weights, size)) if weights is not None else (lambda h: F.lit(0.0))
 
     def of_words(words: Column) -> Column:
         return let(
@@ -113,11 +104,10 @@ def with_counts(docs: DataFrame, text: str = "text", weights: Column | None = No
                 F.size(words).cast("long").alias("n_words"),
                 F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 repeated_words(h).cast("long").alias("n_repeat_words"),
-                (ratio_sum(h) / F.greatest(F.size(h) - (size - 1), F.lit(1))).alias("ratio"),
             ),
         )
 
-    names = ("n_words", "word_chars", "n_repeat_words", "ratio")
+    names = ("n_words", "word_chars", "n_repeat_words")
     n_symbols = F.char_length(F.regexp_replace(body, NOT_SYMBOLS, "")).cast("long")
     return (
         docs.withColumns(
@@ -136,42 +126,82 @@ def with_counts(docs: DataFrame, text: str = "text", weights: Column | None = No
     )
 
 
-def bucket_weights(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", size: int = 1, most: int = 20_000
-) -> Column:
-    """A constant array: per n-gram bucket, the log ratio of its share in the trusted texts to
-    its share in all texts.
-
-    ``trusted`` holds keys of trusted texts, of which the first ``most`` in hash order are
-    used; all texts count for the corpus. The trusted shares start from the corpus shares with
-    the weight of one n-gram per bucket, so few or no trusted texts give ratios near 0."""
-    chosen = (
-        trusted.select(F.col(key).alias("trusted_key"))
-        .where("trusted_key is not null")
-        .distinct()
-        .orderBy(F.xxhash64("trusted_key"), "trusted_key")
-        .limit(most)
-    )
+def _grams(docs: DataFrame, text: str, size: int, *others: str) -> DataFrame:
+    """The columns ``others`` with the hash of every n-gram of the text, one per row."""
+    if size == 1:
+        words = docs.select(*others, F.explode(F.split(text, SPACES)).alias("word")).where("word != ''")
+        return words.select(*others, F.xxhash64("word").alias("gram"))
+    hashes = F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w))
+    return docs.select(*others, F.explode(run_hashes(hashes, size)).alias("gram"))
+
+
+def gram_weights(
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", size: int = 1
+) -> tuple[DataFrame, int, int]:
+    """A stored table of ``gram``, ``n`` (its count in all texts) and ``weight`` for every n-gram
+    of the trusted texts, its number of rows, and the one weight of all other n-grams.
+
+    A weight is the log ratio of the n-gram's share in the trusted texts to its share in all
+    texts, in units of 1 / UNITS, so that sums do not depend on their order. The trusted shares
+    start from the corpus shares with the weight of one n-gram per distinct one of the corpus, so
+    few or no trusted texts give ratios near 0.
+    ``trusted`` holds keys of trusted texts; all texts count for the corpus."""
+    chosen = trusted.select(F.col(key).alias("trusted_key")).where("trusted_key is not null").distinct()
     marked = docs.select(F.col(key).alias("own_key"), F.col(text).alias("body")).join(
-        F.broadcast(chosen), F.col("own_key") == F.col("trusted_key"), "left"
+        chosen, F.col("own_key") == F.col("trusted_key"), "left"
     )
-    if size == 1:
-        words = marked.select("trusted_key", F.explode(F.split("body", SPACES)).alias("word")).where("word != ''")
-        grams = words.select("trusted_key", F.xxhash64("word").alias("gram"))
-    else:
-        hashes = F.transform(words_of(F.col("body")), lambda w: F.xxhash64(w))
-        grams = marked.select("trusted_key", F.explode(run_hashes(hashes, size)).alias("gram"))
     counts = (
-        grams.groupBy(F.pmod("gram", F.lit(BUCKETS)).cast("int").alias("bucket"))
+        _grams(marked, "body", size, "trusted_key")
+        .groupBy("gram")
         .agg(F.count(F.lit(1)).alias("n"), F.count("trusted_key").alias("n_trusted"))
-        .collect()  # BUCKETS rows at most, whatever the size of the corpus
+        # The n-grams that no trusted text holds become one row without a gram.
+        .groupBy(F.when(F.col("n_trusted") > 0, F.col("gram")).alias("gram"))
+        .agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"), F.count(F.lit(1)).alias("n_grams"))
     )
-    all_n, all_trusted = sum(r["n"] for r in counts), sum(r["n_trusted"] for r in counts)
-    weights = ["0"] * BUCKETS
-    for r in counts:
-        share = (r["n_trusted"] * all_n / r["n"] + BUCKETS) / (all_trusted + BUCKETS)
-        weights[r["bucket"]] = f"{math.log(share):.4g}"
-    return F.split(F.lit(" ".join(weights)), " ").cast("array<double>")
+    counts = stored(counts, "gram-counts")
+    totals = counts.agg(*(F.sum(c).alias(c) for c in ("n", "n_trusted", "n_grams")), F.count("gram").alias("n_weights")).first()
+    prior = totals["n_grams"] or 1
+    all_trusted = (totals["n_trusted"] or 0) + prior
+    share = (F.col("n_trusted") * F.lit(float(totals["n"] or 0)) / F.col("n") + prior) / all_trusted
+    weights = counts.where("gram is not null").select("gram", "n", F.round(F.log(share) * UNITS).cast("long").alias("weight"))
+    return weights, totals["n_weights"], round(math.log(prior / all_trusted) * UNITS)
+
+
+def text_ratios(
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", size: int = 1, at_once: int = 1_000_000
+) -> DataFrame:
+    """``text_id`` and ``ratio``, the mean weight of the n-grams, of every different text that has any.
+
+    Up to ``at_once`` weights are sent to every task. Of a larger table only the frequent n-grams
+    are, at most as many; the others are joined by shuffling, where none of them is frequent
+    enough to burden a single task."""
+    weights, n_weights, unseen = gram_weights(docs, trusted, key, text, size)
+    grams = _grams(docs.select(F.col(text).alias("body"), _text_id(text).alias("text_id")), "body", size, "text_id")
+    sent = weights
+    if n_weights > at_once:
+        total = weights.agg(F.sum("n")).first()[0]
+        sent = weights.where(F.col("n") * at_once > total)
+    sent = F.broadcast(sent.select("gram", "weight"))
+    sums = (
+        grams.join(sent, "gram", "left")
+        .groupBy("text_id")
+        .agg(F.sum(F.coalesce("weight", F.lit(unseen))).alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    if n_weights > at_once:
+        others = weights.where(F.col("n") * at_once <= total).select("gram", "weight")
+        corrections = (
+            grams.join(sent, "gram", "left_anti")
+            .join(others, "gram")
+            .groupBy("text_id")
+            .agg(F.sum(F.col("weight") - unseen).alias("total"), F.lit(0).cast("long").alias("n"))
+        )
+        sums = sums.unionByName(corrections).groupBy("text_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return sums.select("text_id", (F.col("total") / F.col("n") / UNITS).alias("ratio"))
+
+
+def _text_id(text: str) -> Column:
+    """128 bits that stand for a text, so that joins need not move it."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", size: int = 1) -> DataFrame:
@@ -179,5 +209,11 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     text, 0 without n-grams) and ``kept``: the rules hold and the ratio is at least MIN_RATIO.
 
     Every row is judged, repeated rows alike. Columns already so named are replaced."""
-    counted = with_counts(docs, text, bucket_weights(docs, trusted, key, text, size), size)
-    return counted.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO))
+    ratios = text_ratios(docs, trusted, key, text, size)
+    counted = with_counts(docs.drop(*({"ratio", "text_id"} - {key, text})), text).withColumn("text_id", _text_id(text))
+    return (
+        counted.join(ratios, "text_id", "left")
+        .drop("text_id")
+        .withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO))
+    )

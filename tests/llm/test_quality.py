@@ -2,8 +2,9 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from linewise.llm.quality import judge, with_counts
+from linewise.llm.quality import judge, text_ratios, with_counts
 
 WORD = re.compile("[^ \t-\r]+")
 
@@ -76,6 +77,22 @@ def test_texts_unlike_the_trusted_ones_are_rejected(spark):
     assert judge(docs, trusted.where("false")).where("kept").count() == 330, "nothing trusted, nothing to compare with"
 
 
+def test_a_large_vocabulary_hides_no_odd_texts(spark):
+    word = F.concat(F.when(F.col("id") < 400, "w").otherwise("%"), (F.col("id") % 200 * 2000 + F.col("place")).cast("string"))
+    places = F.explode(F.sequence(F.lit(0), F.when(F.col("id") < 400, 1999).otherwise(99))).alias("place")
+    docs = spark.range(430).select("id", places).groupBy(F.col("id").alias("doc_id")).agg(F.array_join(F.collect_list(word), " ").alias("text"))
+    trusted = docs.where("doc_id < 400")
+    assert {r["doc_id"] for r in judge(docs, trusted).where("kept").collect()} == set(range(400))
+
+
+def test_ratios_do_not_depend_on_how_the_weights_are_joined(spark):
+    random = Random(6)
+    rows = [(i, " ".join(f"w{int(random.paretovariate(0.5)) % 5000}" for _ in range(200))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, *rows[:5]], "doc_id long, text string")
+    found = [sorted(map(tuple, text_ratios(docs, docs.where("doc_id < 30"), at_once=n).collect())) for n in (10**6, 50)]
+    assert found[0] == found[1] and len(found[0]) == 60
+
+
 @pytest.mark.parametrize("size", [1, 2])
 def test_empty_table(spark, size):
     docs = spark.createDataFrame([], "doc_id long, text string")
