@@ -90,9 +90,10 @@ def _weak_parts(text: str) -> Iterator[tuple[str, int, int]]:
     if ":" in text:
         for m in _ENDPOINT.finditer(text):
             yield "endpoint", m.start(), m.end()
-    for m in _OPAQUE.finditer(text):
-        if _is_random(m.group()):
-            yield "opaque", m.start(), m.end()
+    if _DIGIT.search(text):  # a random token holds one
+        for m in _OPAQUE.finditer(text):
+            if _is_random(m.group()):
+                yield "opaque", m.start(), m.end()
 
 
 def linked_parts(text: str | None, reach: int) -> list[dict]:
@@ -105,14 +106,13 @@ def linked_parts(text: str | None, reach: int) -> list[dict]:
         return []
     strong = list(_base_parts(text))
     weak = []
-    if _DIGIT.search(text):
-        taken = sorted((start, end) for _, start, end in strong)
-        starts = [start for start, _ in taken]
-        for part in _weak_parts(text):
-            # Base spans of different kinds may nest, so look at every one that starts before the end.
-            i = bisect_left(starts, part[2])
-            if not any(end > part[1] for _, end in taken[max(0, i - len(KINDS)) : i]):
-                weak.append(part)
+    taken = sorted((start, end) for _, start, end in strong)
+    starts = [start for start, _ in taken]
+    for part in _weak_parts(text):
+        # Base spans of different kinds may nest, so look at every one that starts before the end.
+        i = bisect_left(starts, part[2])
+        if not any(end > part[1] for _, end in taken[max(0, i - len(KINDS)) : i]):
+            weak.append(part)
     if not strong and len(weak) < 2:
         return []
     breaks = [m.start() for m in _SCOPE_BREAK.finditer(text)]
