@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.similar_sets import stored
@@ -77,25 +77,68 @@ def _read(arguments: str | None, name: str | None, schemas: dict[str, dict]) ->
     return {"arguments": canonical(value), "uses": sorted(set(_references(value))), "errors": errors}
 
 
+def _latest_call(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """``rows`` (conv_id, call_id, at and others) with ``place``: that of the latest call with this
+    identifier in the conversation at or before ``at``, or null.
+
+    One pass over the sorted rows and calls finds it, however often an identifier is used."""
+    others = [c for c in rows.columns if c not in ("conv_id", "call_id", "at")]
+    marks = calls.select("conv_id", "call_id", F.col("place").alias("at"), F.col("place").alias("called"))
+    both = rows.withColumn("asks", F.lit(1)).unionByName(marks.withColumn("asks", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy("conv_id", "call_id").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("place", F.last("called", ignorenulls=True).over(so_far))
+    return found.where("asks = 1").select("conv_id", "call_id", *others, "place")
+
+
+def _place(turn: Column, at: Column, content: Column) -> Column:
+    """Where a call stands in its conversation; calls that differ have different places."""
+    return F.struct(F.coalesce(turn.cast("long"), F.lit(-1)).alias("turn"), at.cast("long").alias("at"), content.alias("content"))
+
+
+_LAST = (1 << 63) - 1
+
+
+def _uses(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` and ``place`` of every call that uses another one's result, with
+    ``used`` and ``used_place`` of that call.
+
+    An identifier means its latest call up to the end of the user's turn, or before the user
+    itself if both have the same identifier; where there is none, its first call."""
+    user = F.struct("call_id", "place").alias("user")
+    wanted = calls.select("conv_id", user, F.explode("uses").alias("call_id"))
+    same = F.col("call_id") == F.col("user.call_id")
+    turn, last = F.col("user.place.turn"), F.lit(_LAST)
+    before = _place(turn, F.when(same, F.col("user.place.at")).otherwise(last), F.when(same, F.lit(-_LAST - 1)).otherwise(last))
+    firsts = calls.groupBy("conv_id", "call_id").agg(F.min("place").alias("first_place"))
+    return (
+        _latest_call(wanted.withColumn("at", before), calls)
+        .join(firsts, ["conv_id", "call_id"])
+        .select(
+            "conv_id",
+            "user.call_id",
+            "user.place",
+            F.col("call_id").alias("used"),
+            F.coalesce("place", "first_place").alias("used_place"),
+        )
+    )
+
+
 def _steps(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``step``: 0 for calls that use no other call of the
+    """``conv_id``, ``call_id``, ``place`` and ``step``: 0 for calls that use no other call of the
     conversation, else one more than the highest step used. Calls in a cycle have no row.
 
     Every round settles the calls whose uses are all settled, so there are as many rounds as
     the longest chain has calls."""
-    known = calls.select("conv_id", F.col("call_id").alias("used"))
-    uses = stored(
-        calls.select("conv_id", "call_id", F.explode("uses").alias("used")).join(known, ["conv_id", "used"], "left_semi"),
-        "call-uses",
-    )
-    steps = calls.select("conv_id", "call_id").join(uses, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0))
+    call = ["conv_id", "call_id", "place"]
+    uses = stored(_uses(calls), "call-uses")
+    steps = calls.select(*call).join(uses, call, "left_anti").withColumn("step", F.lit(0))
     settled = stored(steps, "call-steps")
     while True:
-        done = settled.select("conv_id", F.col("call_id").alias("used"), "step")
+        done = settled.select("conv_id", F.col("call_id").alias("used"), F.col("place").alias("used_place"), "step")
         ready = (
-            uses.join(settled, ["conv_id", "call_id"], "left_anti")
-            .join(done, ["conv_id", "used"], "left")
-            .groupBy("conv_id", "call_id")
+            uses.join(settled, call, "left_anti")
+            .join(done, ["conv_id", "used", "used_place"], "left")
+            .groupBy(*call)
             .agg((F.max("step") + 1).alias("step"), F.count_if(F.col("step").isNull()).alias("open"))
             .where("open = 0")
             .drop("open")
@@ -112,21 +155,18 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     ``messages`` has conv_id, turn, role, text, ``calls`` (array of id, name, arguments) and, for
     results, ``call_id``. ``json`` is the canonical form of id, name, arguments and result. Errors
     name each departure from the schema, unreadable arguments, a missing result and a cycle.
-    Repeated calls and results count once, the earliest of each identifier. Calls without a
-    conversation or identifier cannot be linked and are left out; results without a call too.
+    Calls that are equal in turn, name and arguments count once. An identifier may be used again:
+    a result belongs to the latest call with its identifier up to its own turn, and the earliest
+    result of a call counts. Calls without a conversation or identifier cannot be linked and are
+    left out; results without a call too.
     """
-    first = lambda *columns: F.min_by(F.struct(*columns), F.struct("turn", *columns))
     calls = (
-        messages.select("conv_id", "turn", F.explode("calls").alias("call"))
-        .select("conv_id", "turn", F.col("call.id").alias("call_id"), "call.name", "call.arguments")
+        messages.select("conv_id", "turn", F.posexplode("calls").alias("at", "call"))
+        .select("conv_id", "turn", "at", F.col("call.id").alias("call_id"), "call.name", "call.arguments")
         .where("conv_id is not null and call_id is not null")
-        .groupBy("conv_id", "call_id")
-        .agg(F.min("turn").alias("turn"), first("name", "arguments").alias("call"))
-    )
-    results = (
-        messages.where("role = 'tool' and call_id is not null")
-        .groupBy("conv_id", "call_id")
-        .agg(first("text").alias("result"), F.lit(True).alias("answered"))
+        .groupBy("conv_id", "call_id", "turn", "name", "arguments")
+        .agg(F.min("at").alias("at"))
+        .withColumn("place", _place(F.col("turn"), F.col("at"), F.xxhash64("name", "arguments")))
     )
     read_type = pa.struct([("arguments", pa.string()), ("uses", pa.list_(pa.string())), ("errors", pa.list_(pa.string()))])
 
@@ -143,16 +183,25 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         )
 
     checked = stored(
-        calls.select("conv_id", "turn", "call_id", "call.name", read("call.arguments", "call.name").alias("read")).select(
-            "conv_id", "turn", "call_id", "name", "read.*"
+        calls.select("conv_id", "turn", "call_id", "place", "name", read("arguments", "name").alias("read")).select(
+            "conv_id", "turn", "call_id", "place", "name", "read.*"
         ),
         "tool-calls",
     )
+    answers = messages.where("role = 'tool' and conv_id is not null and call_id is not null").select(
+        "conv_id", "call_id", _place(F.col("turn"), F.lit(_LAST), F.lit(_LAST)).alias("at"), F.struct("turn", "text").alias("answer")
+    )
+    results = (
+        _latest_call(answers, checked)
+        .where("place is not null")
+        .groupBy("conv_id", "call_id", "place")
+        .agg(F.min("answer").alias("result"), F.lit(True).alias("answered"))
+    )
     unanswered = F.when(F.col("answered").isNull(), F.array(F.lit("result: missing"))).otherwise(F.array().cast("array<string>"))
     circular = F.when(F.col("step").isNull(), F.array(F.lit("uses: in a cycle"))).otherwise(F.array().cast("array<string>"))
     return (
-        checked.join(results, ["conv_id", "call_id"], "left")
-        .join(_steps(checked), ["conv_id", "call_id"], "left")
+        checked.join(results, ["conv_id", "call_id", "place"], "left")
+        .join(_steps(checked), ["conv_id", "call_id", "place"], "left")
         .select(
             "conv_id",
             "turn",

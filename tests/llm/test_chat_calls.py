@@ -34,5 +34,16 @@ def test_calls_are_linked_ordered_checked_and_serialised(spark):
     assert found[3, "m"]["step"] is None and "uses: in a cycle" in found[3, "n"]["errors"] and found[3, "o"]["step"] == 0
 
 
+def test_an_identifier_used_again_names_a_new_call(spark):
+    rows = []
+    for i in range(3):
+        arguments = {"a": {"$result": "call_0"} if i else 0, "b": i}
+        rows += [(1, 2 * i, "assistant", None, [call("call_0", arguments)], None, 0)] * 2
+        rows.append((1, 2 * i + 1, "tool", f"sum {i}", None, "call_0", 0))
+    found = sorted(link_calls(spark.createDataFrame(rows, MESSAGES), SCHEMAS).collect(), key=lambda r: r["turn"])
+    assert [(r["turn"], r["step"], r["errors"]) for r in found] == [(0, 0, []), (2, 1, []), (4, 2, [])]
+    assert [json.loads(r["json"])["result"] for r in found] == ["sum 0", "sum 1", "sum 2"]
+
+
 def test_empty_table(spark):
     assert link_calls(spark.createDataFrame([], MESSAGES), SCHEMAS).collect() == []
