@@ -4,7 +4,8 @@ A byte goes if a string of ``length`` bytes that covers it also starts earlier.
 string would move many times the corpus, so sampled suffixes stand for them: each string is
 filed under the smallest of its 32-byte hashes, and neighbouring strings that share it form
 one run. Equal strings lie in runs filed alike. A run that occurs earlier as a whole is a
-repeat; only where runs under one hash differ are their strings compared one by one.
+repeat; only where runs under one hash differ are their strings compared one by one, each filed
+under the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -91,59 +92,72 @@ def _runs_of_batches(length: int):
 
 
 def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all runs filed alike: those that repeat an earlier one, and those to be compared
-    string by string because their contents differ."""
-    received = list(batches)
-    if not received:
-        return
-    table = pa.Table.from_batches(received)
-    filed, content, doc, start, n, later = (c.to_numpy() for c in table.columns)
-    known, rest = np.flatnonzero(later), np.flatnonzero(~later)
-    order, again = _first_in_group(content[rest], doc[rest], start[rest])
-    rest = rest[order]
-    heads = rest[~again]
-    distinct = np.unique(np.column_stack([filed[heads], content[heads]]), axis=0)[:, 0]
-    several = np.unique(distinct[1:][distinct[1:] == distinct[:-1]])
-    open_ = heads[np.isin(filed[heads], several)]
-    rows = np.concatenate([known, rest[again], open_])
-    settled = np.append(np.ones(len(known) + again.sum(), dtype=bool), np.zeros(len(open_), dtype=bool))
-    for at in range(0, len(rows), 100_000):
-        part = rows[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(filed[part]), pa.array(doc[part]), pa.array(start[part]), pa.array(n[part]), pa.array(settled[at : at + 100_000])],
-            names=["filed", "doc", "start", "n", "settled"],
-        )
-
-
-def _compared(length: int):
-    """Strings of open runs that occur earlier, as runs of their own."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, docs, starts = [], [], []
+    """Of runs sorted by ``filed``, content, text and start: those that repeat an earlier one, and
+    those to be compared string by string because contents filed alike differ.
+
+    Memory holds one batch and one run, however many are filed alike."""
+    names = [name for name, _ in _RUN_FIELDS]
+    last = {name: np.zeros(0, dtype=np.int64) for name in names}  # the first run of the newest content
+    differs = False  # whether an earlier content is filed like it
+    for batch in batches:
+        later = batch.column(len(names)).to_numpy(zero_copy_only=False)
+        own = {name: batch.column(i).to_numpy() for i, name in enumerate(names)}
+        yield _settled_rows({name: own[name][later] for name in names}, True)
+        rows = {name: np.concatenate([last[name], own[name][~later]]) for name in names}
+        filed, content = rows["filed"], rows["content"]
+        if not len(filed):
+            continue
+        head = np.append(True, (filed[1:] != filed[:-1]) | (content[1:] != content[:-1]))
+        leader = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
+        again = (rows["doc"] != rows["doc"][leader]) | (rows["start"] != rows["start"][leader])
+        yield _settled_rows({name: rows[name][again] for name in names}, True)
+        heads = {name: rows[name][head] for name in names}
+        alike = heads["filed"][1:] == heads["filed"][:-1]
+        several = np.append(differs, alike)
+        several[:-1] |= alike
+        yield _settled_rows({name: heads[name][:-1][several[:-1]] for name in names}, False)
+        last, differs = {name: heads[name][-1:] for name in names}, bool(several[-1])
+    if differs:
+        yield _settled_rows(last, False)
+
+
+def _settled_rows(rows: dict[str, np.ndarray], settled: bool) -> pa.RecordBatch:
+    names = ["filed", "doc", "start", "n"]
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(rows[name]) for name in names), pa.array(np.full(len(rows["n"]), settled))], names=[*names, "settled"]
+    )
+
+
+def _strings_of_runs(length: int):
+    """Every string of the runs as a run of its own, filed under the hash of all its bytes."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, start, n = (batch.column(i).to_numpy() for i in range(1, 4))
-            for first, data, bounds in byte_chunks(batch.column(4)):
+            doc, start, n = (batch.column(i).to_numpy() for i in range(3))
+            for first, data, bounds in byte_chunks(batch.column(3)):
                 count = n[first : first + len(bounds) - 1]
                 inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 at = np.repeat(bounds[:-1], count) + inner
-                hashes.append(HashedBytes(data, bounds).hashes(at, at + length))
-                docs.append(np.repeat(doc[first : first + len(count)], count))
-                starts.append(np.repeat(start[first : first + len(count)], count) + inner)
-        if not hashes:
-            return
-        doc, start = np.concatenate(docs), np.concatenate(starts)
-        order, later = _first_in_group(np.concatenate(hashes), doc, start)
-        found = order[later]
-        found = found[np.lexsort((start[found], doc[found]))]
-        doc, start = doc[found], start[found]
-        if len(doc):
-            new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)))
-            ends = np.append(new[1:], len(doc)) - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[new]), pa.array(start[new]), pa.array(start[ends] - start[new] + 1)], names=["doc", "start", "n"]
-            )
+                hashes = HashedBytes(data, bounds).hashes(at, at + length).view(np.int64)
+                docs = np.repeat(doc[first : first + len(count)], count)
+                starts = np.repeat(start[first : first + len(count)], count) + inner
+                # As with runs, a frequent string is sent once per chunk.
+                order, later = _first_in_group(hashes, docs, starts)
+                hashes, docs, starts = hashes[order], docs[order], starts[order]
+                # The hash they are filed under says it all, so their content is left 0.
+                filed = np.where(later, mix(starts.view(np.uint64) ^ docs.view(np.uint64)).view(np.int64), hashes)
+                columns = [filed, np.zeros_like(hashes), docs, starts, np.ones(len(order), dtype=np.int64), later]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*(name for name, _ in _RUN_FIELDS), "later"])
+
+    return strings
+
+
+_RUNS = "filed long, content long, doc long, start long, n long, later boolean"
+
 
-    return compare
+def _settle(runs: DataFrame) -> DataFrame:
+    ordered = runs.repartition("filed").sortWithinPartitions("filed", "content", "doc", "start")
+    return ordered.mapInArrow(_settled, "filed long, doc long, start long, n long, settled boolean")
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -154,11 +168,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     identifies a text: rows with the same key must be equal, and do not repeat each other. Texts
     without a key are neither searched nor changed."""
     own = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).alias("body")).where("row_key is not null")
-    runs = own.mapInArrow(_runs_of_batches(length), "filed long, content long, doc long, start long, n long, later boolean")
+    runs = own.mapInArrow(_runs_of_batches(length), _RUNS)
     folder = fresh_dir(docs.sparkSession, "repeated-runs")
-    runs.repartition("filed").mapInArrow(
-        _settled, "filed long, doc long, start long, n long, settled boolean"
-    ).write.parquet(folder)
+    _settle(runs).write.parquet(folder)
     settled = docs.sparkSession.read.parquet(folder)
 
     @F.arrow_udf("array<binary>")
@@ -169,15 +181,14 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             pieces.append([raw[r["start"] : r["start"] + r["n"] - 1 + length] for r in of_text.as_py()])
         return pa.array(pieces, type=pa.list_(pa.binary()))
 
-    to_compare = settled.where("not settled").groupBy("doc").agg(F.collect_list(F.struct("filed", "start", "n")).alias("runs"))
+    to_compare = settled.where("not settled").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     compared = (
         own.join(to_compare, F.col("row_key") == F.col("doc"))
         .select("doc", F.explode(F.arrays_zip("runs", cut("body", "runs").alias("bytes"))).alias("run"))
-        .select("run.runs.filed", "doc", "run.runs.start", "run.runs.n", F.col("run").getField("bytes").alias("bytes"))
-        .repartition("filed")
-        .mapInArrow(_compared(length), "doc long, start long, n long")
+        .select("doc", "run.runs.start", "run.runs.n", F.col("run").getField("bytes").alias("bytes"))
+        .mapInArrow(_strings_of_runs(length), _RUNS)
     )
-    repeats = settled.where("settled").select("doc", "start", "n").unionByName(compared)
+    repeats = settled.unionByName(_settle(compared)).where("settled").select("doc", "start", "n")
     return repeats.groupBy(F.col("doc").alias("row_key")).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 

@@ -1,7 +1,10 @@
 import hashlib
 from random import Random
 
-from linewise.llm.repeats import remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from linewise.llm.repeats import _settled, remove_repeats
 
 
 def expected(rows, length=100):
@@ -56,5 +59,21 @@ def test_stored_documents_match_a_brute_force_search(spark, small_root):
     assert any(r[2] for r in result)
 
 
+def test_runs_filed_alike_are_settled_as_they_arrive():
+    taken = 0
+
+    def batches():
+        nonlocal taken
+        for taken in range(1, 51):
+            content = np.arange(100) // 2 + 50 * taken
+            columns = [np.full(100, 7), content, np.arange(100), np.zeros(100, dtype=np.int64), np.ones(100, dtype=np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([False] * 100)], names=[*"abcdef"])
+
+    rows = _settled(batches())
+    sizes = [next(rows).num_rows for _ in range(3)]
+    assert taken == 1 and sum(sizes) == 99, "the first batch is passed on before the second is read"
+    assert sum(sizes) + sum(r.num_rows for r in rows) == 5000
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
