@@ -13,6 +13,7 @@ from linewise.llm.quality import judge
 from linewise.llm.repeats import remove_repeats
 from linewise.llm.sharding import shuffle_into_shards
 from linewise.llm.similar_sets import link_similar
+from linewise.llm.token_alignment import align_tokens
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import prepare
 
@@ -133,3 +134,17 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return link_similar(table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual that is."""
+    return align_tokens(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
