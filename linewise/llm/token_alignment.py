@@ -31,7 +31,7 @@ from linewise.llm.similar_sets import stored
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 22
 SHARD_PAIRS = 1 << 18
 FAN_IN = 8
 SENT_PAIRS = 1 << 21
@@ -96,7 +96,8 @@ class AlignedParts:
         self.a, self.b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
         ends_a, ends_b = np.cumsum(by.lengths_a[self.a]), np.cumsum(by.lengths_b[self.b])
         # Between two neighbouring cuts of either kind lies just one token of each.
-        cuts = np.union1d(ends_a, ends_b)
+        cuts = np.sort(np.concatenate([ends_a, ends_b]))
+        cuts = cuts[np.append(cuts[1:] != cuts[:-1], True)[: len(cuts)]]
         self._at_a, self._at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
         self._closed = (ends_a[self._at_a] == cuts) & (ends_b[self._at_b] == cuts)
         self.link_part = np.repeat(np.arange(self.n_parts), self.n_a)[self._at_a]
