@@ -10,5 +10,8 @@
 * ``chat_calls``      - link tool calls with their results and serialise them.
 * ``packing``         - tokenise texts and pack them into fixed-length sequences.
 * ``sharding``        - shuffle rows uniformly into shards of exact sizes.
+* ``whitening``       - decorrelate embedding vectors and scale them to unit variance.
+* ``token_alignment`` - how two vocabularies cut the same texts, and how usual each cut is.
+* ``nearest_vectors`` - nearest neighbours of many query vectors by collision counting.
 * ``queries``         - the operators applied to the tables of a folder.
 """

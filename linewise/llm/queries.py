@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.llm.credentials import BASE_KINDS, find_credentials, spans_text
 from linewise.llm.decontamination import contamination
+from linewise.llm.nearest_vectors import find_nearest
 from linewise.llm.packing import pack
 from linewise.llm.page_text import extract_main_text
 from linewise.llm.quality import judge
@@ -15,6 +16,7 @@ from linewise.llm.sharding import shuffle_into_shards
 from linewise.llm.similar_sets import link_similar
 from linewise.llm.token_alignment import align_tokens
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
+from linewise.llm.whitening import whiten
 from linewise.session import prepare
 
 
@@ -148,3 +150,16 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "count_sum",
         F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every stored embedding."""
+    return whiten(table(spark, folder, "embeddings")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    found = find_nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", "vec_id", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.similar_sets import stored
@@ -10,15 +10,16 @@ from linewise.llm.similar_sets import stored
 IN_PARTITION = 33  # bits of a generated id that number the rows of one partition
 
 
-def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``key`` and ``vector`` (of doubles) of every row whose vector is complete and finite.
+def usable_vectors(rows: DataFrame, key: str, vector: str, **others: Column) -> DataFrame:
+    """``key``, ``vector`` (of doubles) and ``others`` of every row whose vector is complete and finite.
 
     Where lengths differ, only vectors of the most common length take part (ties: the longest)."""
 
     def is_finite(c):
         return F.coalesce(F.abs(c) < float("inf"), F.lit(False))
 
-    whole = rows.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector")).where(
+    own = {"key": F.col(key), "vector": F.col(vector).cast("array<double>"), **others}
+    whole = rows.select(*(column.alias(name) for name, column in own.items())).where(
         F.coalesce(F.size("vector") > 0, F.lit(False)) & F.forall("vector", is_finite)
     )
     lengths = whole.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
