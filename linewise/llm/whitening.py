@@ -8,6 +8,7 @@ second product of block matrices projects every row.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -34,10 +35,13 @@ def _blocks(rows: DataFrame, means: list[float], n_rows: int) -> BlockMatrix:
 
 def _scatter(blocks: BlockMatrix) -> np.ndarray:
     """Transpose times matrix, summed over groups of row blocks in parallel."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)  # both factors read them, more than once
     splits = max(1, blocks.numRowBlocks // SPLIT_BLOCKS)
     # Only the JVM's method takes the number of splits; without them one task would sum all blocks.
     product = blocks.transpose()._java_matrix_wrapper.call("multiply", blocks._java_matrix_wrapper._java_model, splits)
-    return BlockMatrix(product, blocks.colsPerBlock, blocks.colsPerBlock).toLocalMatrix().toArray()
+    scatter = BlockMatrix(product, blocks.colsPerBlock, blocks.colsPerBlock).toLocalMatrix().toArray()
+    blocks._java_matrix_wrapper._java_model.blocks().unpersist(False)
+    return scatter
 
 
 def _projected(spark, blocks: BlockMatrix, directions: np.ndarray) -> DataFrame:
