@@ -34,6 +34,12 @@ def latest_rows(
     return ranked if rank_col else ranked.drop(name)
 
 
+def live_snapshots(odds: DataFrame) -> DataFrame:
+    """The latest two snapshots of every game and provider: all that boards and movement reports
+    look at. Those of two tables together are found among the live ones of each."""
+    return latest_rows(odds, [*GAME_KEY, "provider"], n=2)
+
+
 def latest_odds(odds: DataFrame, by_provider: bool = False) -> DataFrame:
     """The whole odds row with the greatest ``updated_at`` per game, ties to the greater id."""
     keys = GAME_KEY + (["provider"] if by_provider else [])

@@ -21,7 +21,7 @@ def _implied_sql(col: str) -> str:
 
 def implied_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Implied win probabilities, overround and no-vig home probability from the latest line."""
-    latest = latest_odds(tables.odds(spark, root))
+    latest = latest_odds(tables.live_odds(spark, root))
     ph = implied_probability("moneyline_home")
     pa = implied_probability("moneyline_away")
     return latest.select(
@@ -46,7 +46,7 @@ SELECT *, p_home + p_away - 1 AS overround, p_home / (p_home + p_away) AS fair_h
 
 def best_moneyline_per_game(spark: SparkSession, root: str) -> DataFrame:
     """Best price on each side across providers' latest snapshots of a game."""
-    latest = latest_odds(tables.odds(spark, root), by_provider=True)
+    latest = latest_odds(tables.live_odds(spark, root), by_provider=True)
 
     def best_provider(price: str) -> F.Column:
         # Highest price first, then the provider first in text order; NULL prices are skipped.
@@ -107,7 +107,7 @@ FROM r WHERE overround IS NOT NULL GROUP BY sport, provider
 
 def consensus_total_per_game(spark: SparkSession, root: str) -> DataFrame:
     """Median total across providers' latest snapshots of each game."""
-    latest = latest_odds(tables.odds(spark, root), by_provider=True)
+    latest = latest_odds(tables.live_odds(spark, root), by_provider=True)
     vals = latest.filter(F.col("over_under").isNotNull())
     return vals.groupBy(*GAME_KEY).agg(
         F.count(F.lit(1)).alias("providers"),
@@ -180,7 +180,7 @@ GROUP BY q.sport, q.provider
 
 def total_line_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of latest totals per sport in half-point buckets."""
-    latest = latest_odds(tables.odds(spark, root)).filter(F.col("over_under").isNotNull())
+    latest = latest_odds(tables.live_odds(spark, root)).filter(F.col("over_under").isNotNull())
     buckets = latest.select("sport", (F.floor(F.col("over_under") * 2) / 2).cast("double").alias("total"))
     counts = buckets.groupBy("sport", "total").agg(F.count(F.lit(1)).alias("games"))
     per_sport = buckets.groupBy("sport").agg(F.count(F.lit(1)).alias("_n"))
@@ -257,7 +257,7 @@ GROUP BY s.sport, s.provider
 
 def provider_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Games whose providers' latest lines disagree: range of no-vig home probabilities."""
-    latest = latest_odds(tables.odds(spark, root), by_provider=True)
+    latest = latest_odds(tables.live_odds(spark, root), by_provider=True)
     ph = implied_probability("moneyline_home")
     pa = implied_probability("moneyline_away")
     fair = latest.select(*GAME_KEY, (ph / (ph + pa)).alias("fair_home")).filter(F.col("fair_home").isNotNull())

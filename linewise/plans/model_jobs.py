@@ -214,7 +214,7 @@ STANDOUT_Z = 2.0
 
 def total_line_model(spark: SparkSession, root: str) -> DataFrame:
     """Expected total per game from its teams and month; flags totals far from expectation."""
-    board = boards.odds_board(tables.games(spark, root), tables.odds(spark, root))
+    board = boards.odds_board(tables.games(spark, root), tables.live_odds(spark, root))
     data = board.filter(F.col("over_under").isNotNull()).select(
         "sport",
         "game_id",

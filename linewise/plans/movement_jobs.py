@@ -52,7 +52,7 @@ FROM ({RANKED_SQL}) n JOIN ({RANKED_SQL}) o
 
 def last_two_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Latest and previous snapshot of each key side by side."""
-    return movement.last_two_snapshots(tables.odds(spark, root))
+    return movement.last_two_snapshots(tables.live_odds(spark, root))
 
 
 LAST_TWO_SNAPSHOTS_SQL = PAIRS_SQL
@@ -67,7 +67,7 @@ CHANGES_SQL = """
 
 def line_movements(spark: SparkSession, root: str) -> DataFrame:
     """Known games whose latest snapshot moved against the previous one, across providers."""
-    return movement.line_movements(tables.games(spark, root), tables.odds(spark, root))
+    return movement.line_movements(tables.games(spark, root), tables.live_odds(spark, root))
 
 
 LINE_MOVEMENTS_SQL = f"""
@@ -81,7 +81,7 @@ WHERE {CHANGES_SQL} > 0
 def line_movements_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Movements measured within each provider's own snapshots."""
     return movement.line_movements(
-        tables.games(spark, root), tables.odds(spark, root), by_provider=True
+        tables.games(spark, root), tables.live_odds(spark, root), by_provider=True
     )
 
 
@@ -110,7 +110,7 @@ WHERE coalesce(n.spread_details <> o.spread_details, false)
 
 def line_movement_details(spark: SparkSession, root: str) -> DataFrame:
     """One row per changed field of each moved known game."""
-    return movement.line_movement_details(tables.games(spark, root), tables.odds(spark, root))
+    return movement.line_movement_details(tables.games(spark, root), tables.live_odds(spark, root))
 
 
 LINE_MOVEMENT_DETAILS_SQL = f"""

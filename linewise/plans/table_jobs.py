@@ -138,15 +138,17 @@ def append_payload_odds(state: RefreshState, payloads: DataFrame) -> int | None:
     if pending.isEmpty():
         pending.unpersist()
         return None
-    pages, board_pages = feeds.parsed_pages(pending)
-    snapshots = odds_batch(pending, pages).persist()
+    parsed = feeds.ParsedFeeds.of(pending)
+    snapshots = odds_batch(pending, parsed.sportsbook, feeds.scoreboard_events(parsed.scoreboard)).persist()
     changes = {
         "odds": merges.append_new_ids(state.odds(), snapshots),
-        "rejects": feeds.feed_rejects(pending, pages, board_pages),
+        "rejects": feeds.feed_rejects(parsed),
+        "profile": feeds.feed_profile(pending, parsed),
     }
     step = state.commit(changes, pending, full=False)
-    for df in (snapshots, board_pages, pages, pending):
-        df.unpersist()
+    snapshots.unpersist()
+    parsed.release()
+    pending.unpersist()
     return step
 
 
@@ -160,9 +162,10 @@ def apply_payloads(state: RefreshState, payloads: DataFrame) -> int | None:
     if pending.isEmpty():
         pending.unpersist()
         return None
-    pages, board_pages = feeds.parsed_pages(pending)
-    scoreboard = feeds.scoreboard_records(pending).persist()
-    schedule = feeds.schedule_records(pending).persist()
+    parsed = feeds.ParsedFeeds.of(pending)
+    pages, board_pages = parsed.sportsbook, parsed.leaderboard
+    scoreboard = feeds.scoreboard_events(parsed.scoreboard).persist()
+    schedule = feeds.scheduled_games(parsed.schedule).persist()
     snapshots = odds_batch(pending, pages, scoreboard).persist()
     games = state.games()
     nfl = merges.insert_if_absent(
@@ -182,11 +185,13 @@ def apply_payloads(state: RefreshState, payloads: DataFrame) -> int | None:
         "games": nfl.unionByName(mlb).unionByName(other),
         "player_stats": merges.upsert_player_stats(state.player_stats(), stats_batch(pending, board_pages)),
         "odds": merges.append_new_ids(state.odds(), snapshots),
-        "rejects": feeds.feed_rejects(pending, pages, board_pages),
+        "rejects": feeds.feed_rejects(parsed),
+        "profile": feeds.feed_profile(pending, parsed),
     }
     step = state.commit(changes, pending)
-    for df in (snapshots, schedule, scoreboard, board_pages, pages, pending):
+    for df in (snapshots, schedule, scoreboard, pending):
         df.unpersist()
+    parsed.release()
     return step
 
 
@@ -305,16 +310,15 @@ def compact_odds(odds: DataFrame) -> DataFrame:
 def compact_odds_history(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Rewrite the odds history as one clean copy partitioned by sport and month.
 
-    The copy is a new version folder; readers keep using the previous one until it is complete.
+    The copy is one committed step under ``target_root``, which may be ``root`` itself: all jobs
+    read it in place of the earlier snapshots, and later refreshes add to it. The files that it
+    replaces stay for readers that began before (see ``linewise.sources.steps.replaced``).
     """
-    compacted = compact_odds(tables.odds(spark, root))
+    state = open_state(spark, root, target_root or fresh_dir(spark, "odds_compacted"))
     # Each task gets one range of a month's ids, or a few small months whole, so files are
     # large and a busy month is still written by many tasks.
     order = ["sport", "month", "id"]
-    path = store.write_version(
-        compacted.repartitionByRange(*order).sortWithinPartitions(*order),
-        target_root or fresh_dir(spark, "odds_compacted"),
-        partition_by=["sport", "month"],
-    )
+    compacted = compact_odds(state.odds()).repartitionByRange(*order).sortWithinPartitions(*order)
+    step = state.commit({"compacted": compacted})
     schema = StructType(schemas.ODDS.fields + [StructField("month", DateType())])
-    return spark.read.schema(schema).parquet(path).select(*COMPACT_COLUMNS)
+    return spark.read.schema(schema).parquet(steps.path(state.root, "compacted", step)).select(*COMPACT_COLUMNS)

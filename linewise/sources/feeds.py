@@ -13,6 +13,8 @@ Everything after that is Spark columns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,29 +67,34 @@ def _snapshot_time(fetched_at: str = "fetched_at") -> F.Column:
 CORRUPT = "_corrupt_record"
 
 
-def parse_json(body: F.Column, schema: StructType) -> F.Column:
-    """Parse a JSON document with a declared schema; NULL when the text is not valid JSON.
+def parse_json(docs: DataFrame, schema: StructType) -> DataFrame:
+    """Distinct documents with ``body`` parsed as ``doc``; NULL when the text is not valid JSON.
 
     In permissive mode a malformed document still yields a struct (of NULLs), so the raw
-    text is captured in a corrupt-record field and such documents become NULL.
+    text is captured in a corrupt-record field and such documents become NULL. The parsed
+    value is a column of its own before it is looked at, so that each body is parsed once.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(body, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    meta = ["run_id", "feed", "payload_id", "fetched_at"]
+    parsed = distinct_documents(docs.select(*meta, F.from_json("body", with_corrupt, options).alias("doc")))
+    doc = F.col("doc")
+    return parsed.withColumn("doc", F.when(doc.isNotNull() & doc[CORRUPT].isNull(), doc.dropFields(CORRUPT)))
 
 
 def scoreboard_documents(payloads: DataFrame) -> DataFrame:
     """Scoreboard documents parsed with the declared schema; ``doc`` is NULL if unreadable."""
-    docs = of_feeds(payloads, ["scoreboard"])
-    return distinct_documents(docs.select(
-        "run_id", "feed", "payload_id", "fetched_at",
-        parse_json(F.col("body"), schemas.SCOREBOARD_JSON).alias("doc"),
-    ))
+    return parse_json(of_feeds(payloads, ["scoreboard"]), schemas.SCOREBOARD_JSON)
 
 
 def scoreboard_records(payloads: DataFrame) -> DataFrame:
     """One record per ``events[]`` item, with the game, its first odds item and a reject reason."""
-    docs = scoreboard_documents(payloads).filter(F.col("doc").isNotNull())
+    return scoreboard_events(scoreboard_documents(payloads))
+
+
+def scoreboard_events(documents: DataFrame) -> DataFrame:
+    """The records of parsed scoreboard documents."""
+    docs = documents.filter(F.col("doc").isNotNull())
     ev = docs.select(
         "run_id", "feed", "payload_id", "fetched_at",
         F.posexplode(F.coalesce(F.col("doc.events"), F.array())).alias("position", "e"),
@@ -160,16 +167,17 @@ def scoreboard_odds_from(records: DataFrame) -> DataFrame:
 
 
 def schedule_documents(payloads: DataFrame) -> DataFrame:
-    docs = of_feeds(payloads, ["schedule"])
-    return distinct_documents(docs.select(
-        "run_id", "feed", "payload_id", "fetched_at",
-        parse_json(F.col("body"), schemas.SCHEDULE_JSON).alias("doc"),
-    ))
+    return parse_json(of_feeds(payloads, ["schedule"]), schemas.SCHEDULE_JSON)
 
 
 def schedule_records(payloads: DataFrame) -> DataFrame:
     """One record per ``dates[].games[]`` item, numbered across all dates of the document."""
-    docs = schedule_documents(payloads).filter(F.col("doc").isNotNull())
+    return scheduled_games(schedule_documents(payloads))
+
+
+def scheduled_games(documents: DataFrame) -> DataFrame:
+    """The records of parsed schedule documents."""
+    docs = documents.filter(F.col("doc").isNotNull())
     days = docs.select(
         "run_id", "feed", "payload_id", "fetched_at",
         F.coalesce(F.col("doc.dates"), F.array()).alias("_dates"),
@@ -227,13 +235,10 @@ def schedule_games(payloads: DataFrame) -> DataFrame:
 
 
 def spread_for_parsing(docs: DataFrame) -> DataFrame:
-    """Parsing is Python work per document: when the documents sit in fewer partitions
-    than the cluster has cores (a small folder, one file), spread them round-robin so every
-    core parses. Large inputs already arrive in many scan partitions and are left alone."""
+    """Parsing is Python work per document. Documents that are stored in fewer files than the
+    cluster has cores are dealt out, so that every core parses; others stay where they are."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+    return docs.repartition(cores) if 0 < len(docs.inputFiles()) < cores else docs
 
 
 def sportsbook_pages(payloads: DataFrame, feeds=("nfl_sportsbook", "mlb_sportsbook")) -> DataFrame:
@@ -416,31 +421,33 @@ def _bad_documents(docs: DataFrame, readable: F.Column) -> DataFrame:
     )
 
 
-def parsed_pages(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sportsbook and leaderboard pages, each document parsed once and kept for reuse.
+@dataclass
+class ParsedFeeds:
+    """The documents of all feeds, each parsed once and kept for every use until released."""
 
-    The caller owns the returned persisted frames and unpersists them when done.
-    """
-    return sportsbook_pages(payloads).persist(), leaderboard_pages(payloads).persist()
+    scoreboard: DataFrame
+    schedule: DataFrame
+    sportsbook: DataFrame
+    leaderboard: DataFrame
 
+    @classmethod
+    def of(cls, payloads: DataFrame) -> ParsedFeeds:
+        parsers = (scoreboard_documents, schedule_documents, sportsbook_pages, leaderboard_pages)
+        return cls(*(parse(payloads).persist() for parse in parsers))
 
-def feed_rejects(
-    payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
-) -> DataFrame:
-    """Every record that cannot be used, with its feed and reason, plus unreadable documents.
+    def release(self) -> None:
+        for documents in (self.scoreboard, self.schedule, self.sportsbook, self.leaderboard):
+            documents.unpersist()
 
-    ``book`` and ``board`` are already parsed pages (see ``parsed_pages``); without them the
-    HTML documents are parsed by this plan.
-    """
-    score_docs = scoreboard_documents(payloads)
-    sched_docs = schedule_documents(payloads)
-    book = book if book is not None else sportsbook_pages(payloads)
-    board = board if board is not None else leaderboard_pages(payloads)
+
+def feed_rejects(parsed: ParsedFeeds) -> DataFrame:
+    """Every record that cannot be used, with its feed and reason, plus unreadable documents."""
+    book, board = parsed.sportsbook, parsed.leaderboard
     parts = [
-        _bad_documents(score_docs, F.col("doc").isNotNull()),
-        _record_rejects(scoreboard_records(payloads)),
-        _bad_documents(sched_docs, F.col("doc").isNotNull()),
-        _record_rejects(schedule_records(payloads)),
+        _bad_documents(parsed.scoreboard, F.col("doc").isNotNull()),
+        _record_rejects(scoreboard_events(parsed.scoreboard)),
+        _bad_documents(parsed.schedule, F.col("doc").isNotNull()),
+        _record_rejects(scheduled_games(parsed.schedule)),
         _bad_documents(book, F.size("tables") > 0),
         _record_rejects(sportsbook_records(book.filter(F.col("feed") == "nfl_sportsbook"), "NFL")),
         _record_rejects(sportsbook_records(book.filter(F.col("feed") == "mlb_sportsbook"), "MLB")),
@@ -500,25 +507,17 @@ def leaderboard_page_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_profile(
-    payloads: DataFrame, book: DataFrame | None = None, board: DataFrame | None = None
-) -> DataFrame:
-    """Per document: sections found, records, accepted and rejected (pages as in ``feed_rejects``)."""
+def feed_profile(payloads: DataFrame, parsed: ParsedFeeds) -> DataFrame:
+    """Per document: sections found, records, accepted and rejected."""
     # Copies of a document are identical, so any aggregate picks its metadata.
     docs = payloads.groupBy("payload_id").agg(
         F.min("run_id").alias("run_id"), F.min("feed").alias("feed"), F.min("fetched_at").alias("fetched_at")
     )
-    score = scoreboard_documents(payloads).select(
-        "payload_id", F.when(F.col("doc").isNotNull(), 1).otherwise(0).alias("sections")
-    )
-    sched = schedule_documents(payloads).select(
-        "payload_id", F.coalesce(F.size("doc.dates"), F.lit(0)).alias("sections")
-    )
-    book = book if book is not None else sportsbook_pages(payloads)
-    board = board if board is not None else leaderboard_pages(payloads)
-    html = sportsbook_page_counts(book).unionByName(leaderboard_page_counts(board))
+    score = parsed.scoreboard.select("payload_id", F.when(F.col("doc").isNotNull(), 1).otherwise(0).alias("sections"))
+    sched = parsed.schedule.select("payload_id", F.coalesce(F.size("doc.dates"), F.lit(0)).alias("sections"))
+    html = sportsbook_page_counts(parsed.sportsbook).unionByName(leaderboard_page_counts(parsed.leaderboard))
     sections = score.unionByName(sched)
-    records = _counts(scoreboard_records(payloads)).unionByName(_counts(schedule_records(payloads)))
+    records = _counts(scoreboard_events(parsed.scoreboard)).unionByName(_counts(scheduled_games(parsed.schedule)))
     json_part = sections.join(records, "payload_id", "left")
     per_doc = json_part.unionByName(html)
     out = docs.join(per_doc, "payload_id", "left")

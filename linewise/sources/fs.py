@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fsys.exists(jpath))
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    fsys, jpath = _fs_and_path(spark, path)
+    return fsys.getFileStatus(jpath).getModificationTime() / 1000
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fsys, jpath = _fs_and_path(spark, path)

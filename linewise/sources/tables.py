@@ -27,18 +27,25 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+def _of_steps(spark: SparkSession, root: str, name: str, paths: list[str]) -> DataFrame:
+    schema = schemas.TABLE_SCHEMAS.get(name, schemas.ODDS)
+    reader = spark.read.schema(schema).option("basePath", steps.folder(root, name))
+    return reader.parquet(*paths).select(*schema.fieldNames())
+
+
 def _contents(spark: SparkSession, root: str, name: str, until: int | None = None) -> DataFrame:
     """The table after the last committed step, or after the step ``until``."""
     schema = schemas.TABLE_SCHEMAS[name]
     columns = schema.fieldNames()
-    paths = steps.written(spark, root, name, until)
-    if paths:
-        # Each step holds the whole table, but for the odds history, to which steps only add.
-        chosen = paths if name == "odds" else paths[-1:]
-        reader = spark.read.schema(schema).option("basePath", steps.folder(root, name))
-        changed = reader.parquet(*chosen).select(*columns)
-        if name != "odds":
-            return changed
+    if name == "odds":  # steps only add to the history, unless they compact it
+        compacted, paths = steps.history(spark, root, until)
+        if compacted:
+            whole = _of_steps(spark, root, "compacted", compacted)
+            return whole.unionByName(_of_steps(spark, root, name, paths)) if paths else whole
+    else:
+        paths = steps.written(spark, root, name, until)[-1:]
+        if paths:
+            return _of_steps(spark, root, name, paths)
     base = steps.base_of(spark, root)
     path = table_path(spark, root, name)
     if base is not None:
@@ -47,7 +54,7 @@ def _contents(spark: SparkSession, root: str, name: str, until: int | None = Non
         stored = spark.read.schema(schema).parquet(path).select(*columns)
     else:
         stored = spark.createDataFrame([], schema)
-    return stored.unionByName(changed) if paths else stored
+    return stored.unionByName(_of_steps(spark, root, name, paths)) if paths else stored
 
 
 def is_stored(spark: SparkSession, root: str, name: str) -> bool:
@@ -77,6 +84,28 @@ def odds(spark: SparkSession, root: str, sport: str | None = None) -> DataFrame:
     return scan_table(spark, root, "odds", sport).select(*schemas.ODDS_COLUMNS)
 
 
+def _live_odds(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    live = steps.written(spark, root, "live", until)
+    compacted, appended = steps.history(spark, root, until)
+    changed = max((steps.number(path) for path in compacted + appended), default=0)
+    if live and steps.number(live[-1]) >= changed:
+        return _of_steps(spark, root, "live", live[-1:])
+    base = steps.base_of(spark, root)
+    if changed or base is None:
+        return _contents(spark, root, "odds", until)
+    return _live_odds(spark, *base)
+
+
+def live_odds(spark: SparkSession, root: str, sport: str | None = None) -> DataFrame:
+    """Snapshots that hold the latest two of every game and provider, for jobs that need no others.
+
+    Refreshed tables keep these rows apart, so that such jobs don't read the history; without
+    them all snapshots are returned."""
+    prepare(spark)
+    rows = _live_odds(spark, root).select(*schemas.ODDS_COLUMNS)
+    return rows if sport is None else rows.filter(F.col("sport") == sport)
+
+
 def meetings(spark: SparkSession, root: str) -> DataFrame:
     """When each game was played and how it ended; repeat meetings share a game key."""
     return scan_table(spark, root, "meetings")

@@ -165,7 +165,7 @@ def test_leaderboard_stats(payloads):
 def test_rejects_and_profile(payloads):
     rejects = sorted(
         (r.payload_id, r.position if r.position is not None else -1, r.reason)
-        for r in feeds.feed_rejects(payloads).collect()
+        for r in feeds.feed_rejects(feeds.ParsedFeeds.of(payloads)).collect()
     )
     assert rejects == sorted(
         [
@@ -179,7 +179,8 @@ def test_rejects_and_profile(payloads):
             (17, -1, "bad_document"),
         ]
     )
-    prof = {r.payload_id: (r.sections, r.records, r.accepted, r.rejected) for r in feeds.feed_profile(payloads).collect()}
+    profile = feeds.feed_profile(payloads, feeds.ParsedFeeds.of(payloads))
+    prof = {r.payload_id: (r.sections, r.records, r.accepted, r.rejected) for r in profile.collect()}
     assert prof[10] == (1, 5, 2, 3)
     assert prof[11] == (0, 0, 0, 0)
     assert prof[12] == (2, 4, 2, 2)

@@ -4,7 +4,7 @@ import pytest
 
 from linewise.operators import boards
 from linewise.plans import board_jobs, feed_jobs, market_jobs, movement_jobs, quality_jobs
-from linewise.sources import tables
+from linewise.sources import feeds, tables
 
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
@@ -49,3 +49,9 @@ def test_only_html_extraction_runs_python(spark, small_root):
     assert "MapInArrow" in text or "PythonMapInArrow" in text
     json_plan = plan(feed_jobs.ingest_scoreboard_odds(spark, small_root))
     assert not any(node in json_plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("records", [feeds.scoreboard_odds, feeds.scoreboard_games, feeds.schedule_games])
+def test_json_documents_are_parsed_once(spark, small_root, records):
+    found = records(tables.scan_table(spark, small_root, "payloads"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
