@@ -138,7 +138,7 @@ def append_payload_odds(state: RefreshState, payloads: DataFrame) -> int | None:
     if pending.isEmpty():
         pending.unpersist()
         return None
-    parsed = feeds.ParsedFeeds.of(pending)
+    parsed = feeds.ParsedFeeds.kept(pending)
     snapshots = odds_batch(pending, parsed.sportsbook, feeds.scoreboard_events(parsed.scoreboard)).persist()
     changes = {
         "odds": merges.append_new_ids(state.odds(), snapshots),
@@ -162,7 +162,7 @@ def apply_payloads(state: RefreshState, payloads: DataFrame) -> int | None:
     if pending.isEmpty():
         pending.unpersist()
         return None
-    parsed = feeds.ParsedFeeds.of(pending)
+    parsed = feeds.ParsedFeeds.kept(pending)
     pages, board_pages = parsed.sportsbook, parsed.leaderboard
     scoreboard = feeds.scoreboard_events(parsed.scoreboard).persist()
     schedule = feeds.scheduled_games(parsed.schedule).persist()

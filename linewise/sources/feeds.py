@@ -423,7 +423,8 @@ def _bad_documents(docs: DataFrame, readable: F.Column) -> DataFrame:
 
 @dataclass
 class ParsedFeeds:
-    """The documents of all feeds, each parsed once and kept for every use until released."""
+    """The documents of all feeds, parsed. Those that are ``kept`` are parsed once for all uses,
+    until they are released."""
 
     scoreboard: DataFrame
     schedule: DataFrame
@@ -433,7 +434,14 @@ class ParsedFeeds:
     @classmethod
     def of(cls, payloads: DataFrame) -> ParsedFeeds:
         parsers = (scoreboard_documents, schedule_documents, sportsbook_pages, leaderboard_pages)
-        return cls(*(parse(payloads).persist() for parse in parsers))
+        return cls(*(parse(payloads) for parse in parsers))
+
+    @classmethod
+    def kept(cls, payloads: DataFrame) -> ParsedFeeds:
+        parsed = cls.of(payloads)
+        for documents in (parsed.scoreboard, parsed.schedule, parsed.sportsbook, parsed.leaderboard):
+            documents.persist()
+        return parsed
 
     def release(self) -> None:
         for documents in (self.scoreboard, self.schedule, self.sportsbook, self.leaderboard):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise import schemas
-from linewise.operators import merges
+from linewise.operators import bitmaps, merges
 from linewise.operators.latest import live_snapshots
 from linewise.plans import board_jobs, feed_jobs, market_jobs, movement_jobs, table_jobs
 from linewise.sources import steps, tables
@@ -114,9 +114,7 @@ def test_id_ranges_hold_every_id(spark):
 
 @pytest.mark.parametrize("most_bitmaps", [16_384, 1])
 def test_pending_documents_are_found_without_moving_them(spark, tmp_path, monkeypatch, most_bitmaps):
-    from linewise.sources import refresh_state
-
-    monkeypatch.setattr(refresh_state, "MOST_BITMAPS", most_bitmaps)
+    monkeypatch.setattr(bitmaps, "MOST_BITMAPS", most_bitmaps)
     ids = [-40_000, -1, 0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, 10**12]
     docs = spark.createDataFrame([(1, "schedule", i, T, "text") for i in [*ids, None]], schemas.PAYLOADS)
     state = RefreshState(spark, str(tmp_path / "t"))
