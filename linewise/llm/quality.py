@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.similar_sets import stored
+from linewise.operators.bitmaps import with_membership
 
 SPACES = r"[ \t\n\x0B\f\r]+"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
@@ -139,32 +140,30 @@ def gram_weights(
     docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", size: int = 1
 ) -> tuple[DataFrame, int, int]:
     """A stored table of ``gram``, ``n`` (its count in all texts) and ``weight`` for every n-gram
-    of the trusted texts, its number of rows, and the one weight of all other n-grams.
+    of the trusted texts, the number of n-grams in all texts, and the one weight of all others.
 
     A weight is the log ratio of the n-gram's share in the trusted texts to its share in all
     texts, in units of 1 / UNITS, so that sums do not depend on their order. The trusted shares
     start from the corpus shares with the weight of one n-gram per distinct one of the corpus, so
     few or no trusted texts give ratios near 0.
-    ``trusted`` holds keys of trusted texts; all texts count for the corpus."""
-    chosen = trusted.select(F.col(key).alias("trusted_key")).where("trusted_key is not null").distinct()
-    marked = docs.select(F.col(key).alias("own_key"), F.col(text).alias("body")).join(
-        chosen, F.col("own_key") == F.col("trusted_key"), "left"
-    )
+    ``trusted`` holds integer keys of trusted texts; all texts count for the corpus."""
+    own = docs.select(F.col(key).alias("own_key"), F.col(text).alias("body"))
+    marked = with_membership(own, "own_key", trusted.select(key), "is_trusted")
     counts = (
-        _grams(marked, "body", size, "trusted_key")
+        _grams(marked, "body", size, "is_trusted")
         .groupBy("gram")
-        .agg(F.count(F.lit(1)).alias("n"), F.count("trusted_key").alias("n_trusted"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_trusted").alias("n_trusted"))
         # The n-grams that no trusted text holds become one row without a gram.
         .groupBy(F.when(F.col("n_trusted") > 0, F.col("gram")).alias("gram"))
         .agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"), F.count(F.lit(1)).alias("n_grams"))
     )
     counts = stored(counts, "gram-counts")
-    totals = counts.agg(*(F.sum(c).alias(c) for c in ("n", "n_trusted", "n_grams")), F.count("gram").alias("n_weights")).first()
+    totals = counts.agg(*(F.sum(c).alias(c) for c in ("n", "n_trusted", "n_grams"))).first()
     prior = totals["n_grams"] or 1
     all_trusted = (totals["n_trusted"] or 0) + prior
     share = (F.col("n_trusted") * F.lit(float(totals["n"] or 0)) / F.col("n") + prior) / all_trusted
     weights = counts.where("gram is not null").select("gram", "n", F.round(F.log(share) * UNITS).cast("long").alias("weight"))
-    return weights, totals["n_weights"], round(math.log(prior / all_trusted) * UNITS)
+    return weights, totals["n"] or 0, round(math.log(prior / all_trusted) * UNITS)
 
 
 def text_ratios(
@@ -172,45 +171,35 @@ def text_ratios(
 ) -> DataFrame:
     """``text_id`` and ``ratio``, the mean weight of the n-grams, of every different text that has any.
 
-    Up to ``at_once`` weights are sent to every task. Of a larger table only the frequent n-grams
-    are, at most as many; the others are joined by shuffling, where none of them is frequent
-    enough to burden a single task."""
-    weights, n_weights, unseen = gram_weights(docs, trusted, key, text, size)
-    grams = _grams(docs.select(F.col(text).alias("body"), _text_id(text).alias("text_id")), "body", size, "text_id")
-    sent = weights
-    if n_weights > at_once:
-        total = weights.agg(F.sum("n")).first()[0]
-        sent = weights.where(F.col("n") * at_once > total)
-    sent = F.broadcast(sent.select("gram", "weight"))
+    N-grams that make up more than 1 / ``at_once`` of all are sent to every task; there are fewer
+    than ``at_once``. The others are joined by shuffling, where none of them is frequent enough
+    to burden a single task."""
+    weights, n_all, unseen = gram_weights(docs, trusted, key, text, size)
+    grams = _grams(docs.select(F.col(text).alias("body"), F.xxhash64(text).alias("text_id")), "body", size, "text_id")
+    is_frequent = F.col("n") * at_once > n_all
+    sent = F.broadcast(weights.where(is_frequent).select("gram", "weight"))
     sums = (
         grams.join(sent, "gram", "left")
         .groupBy("text_id")
         .agg(F.sum(F.coalesce("weight", F.lit(unseen))).alias("total"), F.count(F.lit(1)).alias("n"))
     )
-    if n_weights > at_once:
-        others = weights.where(F.col("n") * at_once <= total).select("gram", "weight")
-        corrections = (
-            grams.join(sent, "gram", "left_anti")
-            .join(others, "gram")
-            .groupBy("text_id")
-            .agg(F.sum(F.col("weight") - unseen).alias("total"), F.lit(0).cast("long").alias("n"))
-        )
-        sums = sums.unionByName(corrections).groupBy("text_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    corrections = (
+        grams.join(sent, "gram", "left_anti")
+        .join(weights.where(~is_frequent).select("gram", "weight"), "gram")
+        .groupBy("text_id")
+        .agg(F.sum(F.col("weight") - unseen).alias("total"), F.lit(0).cast("long").alias("n"))
+    )
+    sums = sums.unionByName(corrections).groupBy("text_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     return sums.select("text_id", (F.col("total") / F.col("n") / UNITS).alias("ratio"))
 
 
-def _text_id(text: str) -> Column:
-    """128 bits that stand for a text, so that joins need not move it."""
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
-
-
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", size: int = 1) -> DataFrame:
     """``docs`` with the rule counts, ``ratio`` (mean log-likelihood ratio per n-gram of the
     text, 0 without n-grams) and ``kept``: the rules hold and the ratio is at least MIN_RATIO.
 
     Every row is judged, repeated rows alike. Columns already so named are replaced."""
     ratios = text_ratios(docs, trusted, key, text, size)
-    counted = with_counts(docs.drop(*({"ratio", "text_id"} - {key, text})), text).withColumn("text_id", _text_id(text))
+    counted = with_counts(docs.drop(*({"ratio", "text_id"} - {key, text})), text).withColumn("text_id", F.xxhash64(text))
     return (
         counted.join(ratios, "text_id", "left")
         .drop("text_id")
