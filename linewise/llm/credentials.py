@@ -33,7 +33,7 @@ _ACCOUNT = re.compile(
     r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
     re.IGNORECASE | re.ASCII,
 )
-_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|[a-z0-9-]+(?:\.[a-z0-9-]+)+:\d{2,5}\b)""")
+_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|[a-z0-9-]{1,63}+(?:\.[a-z0-9-]{1,63}+){1,8}+:\d{2,5}\b)""")
 _OPAQUE = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![\w+/=-])")
 _DIGIT = re.compile(r"[0-9]")
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*\n")

@@ -52,6 +52,9 @@ INVISIBLE = dict.fromkeys((0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF))
 _LETTERS = {ord(c): latin for latin, forms in LOOK_ALIKES.items() for c in forms} | INVISIBLE
 _DISGUISED = re.compile(r"[^\W_]*[013457@$]+(?=[^\W\d_])[\w@$]*|[^\W\d_]+[013457@$]+")
 _DIGITS = str.maketrans(DIGIT_FORMS)
+# Runs of letters, digits and signs with one of the forms; possessive, so that long runs are read once.
+_WITH_FORMS = re.compile(r"(?<![\w@$])[^\W013457]*+[013457@$][\w@$]*+")
+LONGEST_WORD = 100
 _WORD = re.compile(r"[^\W\d_]+")
 
 STEM_LENGTHS = (4, 5, 6, 8)
@@ -61,12 +64,17 @@ MIN_SURPRISE = 10
 
 
 def fold(text: str) -> str:
-    """Lower-case text in plain letters; digits are folded only inside words."""
+    """Lower-case text in plain letters; digits are folded only inside words. Longer runs than
+    LONGEST_WORD are numbers or encoded data, whose digits stay."""
+
+    def plain(run: re.Match) -> str:
+        return _DISGUISED.sub(lambda m: m[0].translate(_DIGITS), run[0]) if len(run[0]) <= LONGEST_WORD else run[0]
+
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text).lower().translate(_LETTERS)
     else:
         text = text.lower()
-    return _DISGUISED.sub(lambda m: m[0].translate(_DIGITS), text)
+    return _WITH_FORMS.sub(plain, text)
 
 
 def stems(text: str) -> set[str]:
