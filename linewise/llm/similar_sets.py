@@ -292,7 +292,11 @@ def one_per_component(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Texts without words stay, as they are linked with nothing. Of repeated rows one stays."""
     linked = link_similar(docs, key, text)
     first = linked.where((F.col("n_shingles") == 0) | F.col(key).eqNullSafe(F.col("component")))
-    chosen = first.select(F.col(key).alias("kept_key"), F.col("text_hash").alias("kept_hash")).distinct()
-    body = F.xxhash64(F.col(text))
-    kept = docs.join(chosen, F.col(key).eqNullSafe(F.col("kept_key")) & (body == F.col("kept_hash")), "left_semi")
-    return kept.dropDuplicates([key, text])
+
+    def row_id(text_hash: Column) -> list[Column]:
+        # 128 bits for key and text; joined and compared by them, texts are moved once.
+        return [F.xxhash64(F.lit(turn), key, text_hash).alias(f"row_id_{turn}") for turn in (0, 1)]
+
+    chosen = first.select(*row_id(F.col("text_hash"))).distinct()
+    kept = docs.select("*", *row_id(F.xxhash64(F.col(text)))).join(chosen, ["row_id_0", "row_id_1"], "left_semi")
+    return kept.dropDuplicates(["row_id_0", "row_id_1"]).select(*docs.columns)
