@@ -6,6 +6,8 @@ credentials are masked, and what remains is tokenised and packed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,29 @@ from linewise.llm.similar_sets import one_per_component
 from linewise.session import fresh_dir
 
 
+def judged(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` keeps, with their own columns, whatever their names:
+    ``choose`` sees ``doc_id`` and ``text``, and all other columns as one."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    together = [F.struct(*(F.col(f"`{name}`") for name in others)).alias("other_columns")] if others else []
+    kept = choose(docs.select("doc_id", "text", *together))
+    return kept.select(*(f"`{name}`" if name in ("doc_id", "text") else f"other_columns.`{name}`" for name in docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules or read unlike the trusted ones."""
-    return judge(docs, trusted_documents(spark, sf_dir)).where("kept").select(*docs.columns)
+    return judged(docs, lambda own: judge(own, trusted_documents(spark, sf_dir)).where("kept"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return one_per_component(docs)
+    return judged(docs, one_per_component)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    return contamination(docs, table(spark, sf_dir, "benchmark")).where("not contaminated").select(*docs.columns)
+    benchmark = table(spark, sf_dir, "benchmark")
+    return judged(docs, lambda own: contamination(own, benchmark).where("not contaminated"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
