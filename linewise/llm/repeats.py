@@ -4,8 +4,8 @@ A byte goes if a string of ``length`` bytes that covers it also starts earlier.
 string would move many times the corpus, so sampled suffixes stand for them: each string is
 filed under the smallest of its 32-byte hashes, and neighbouring strings that share it form
 one run. Equal strings lie in runs filed alike. A run that occurs earlier as a whole is a
-repeat; only where runs under one hash differ are their strings compared one by one, each filed
-under the hash of all its bytes.
+repeat. Where runs under one hash differ, their strings are filed again under longer hashes,
+which split the runs at their differences, and at last one by one under the hash of all bytes.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.hashing import HashedBytes, byte_chunks, mix
-from linewise.session import fresh_dir
 
 SEED_BYTES = 32
 
-_RUN_FIELDS = [("filed", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("n", pa.int64())]
+_RUN_FIELDS = ["filed", "content", "doc", "place"]
+_RUNS = "filed long, content long, doc long, place long"
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,197 +37,192 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def string_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np.ndarray]:
+def string_runs(data: np.ndarray, bounds: np.ndarray, length: int, seed_bytes: int) -> dict[str, np.ndarray]:
     """Runs of neighbouring strings of ``length`` bytes with the same smallest seed: the seed's
     hash, a hash of all bytes of the run, the text, the first string's start and their number."""
-    none = {name: np.zeros(0, dtype=np.int64) for name, _ in _RUN_FIELDS}
     if not (np.diff(bounds) >= length).any():
-        return none
+        return {name: np.zeros(0, dtype=np.int64) for name in ("filed", "content", "doc", "start", "n")}
     text = HashedBytes(data, bounds)
-    at = np.arange(len(data) - SEED_BYTES + 1)
-    seeds = text.hashes(at, at + SEED_BYTES)
+    at = np.arange(len(data) - seed_bytes + 1)
+    seeds = text.hashes(at, at + seed_bytes)
     # The position breaks ties, so that the leftmost of equal seeds counts.
     ranked = (seeds & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    chosen = (_sliding_minima(ranked, length - SEED_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    chosen = (_sliding_minima(ranked, length - seed_bytes + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(bounds[:-1], bounds[1:]) if b - a >= length])
     chosen = chosen[starts]
     new = np.append(True, (np.diff(starts) != 1) | (np.diff(chosen) != 0))
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(starts)))
     start, seed = starts[first], chosen[first]
-    content = text.hashes(start, start + n - 1 + length) + mix((seed - start).astype(np.uint64) * np.uint64(4096) + n.astype(np.uint64))
+    if seed_bytes < length:
+        content = text.hashes(start, start + n - 1 + length) + mix((seed - start).astype(np.uint64) * np.uint64(4096) + n.astype(np.uint64))
+    else:  # the seed says it all
+        content = np.zeros(len(n), dtype=np.uint64)
     doc = np.searchsorted(bounds, start, side="right") - 1
     return {"filed": seeds[seed].view(np.int64), "content": content.view(np.int64), "doc": doc, "start": start - bounds[doc], "n": n}
 
 
-def _first_in_group(group: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by group, text and start, and, in that order, whether a row starts later than the
-    first of its group."""
+def _placed(start: np.ndarray, n: np.ndarray, repeats: np.ndarray | int) -> np.ndarray:
+    """First start, number of strings and whether they repeat earlier ones, in one sortable number."""
+    return start << 32 | n << 1 | repeats
+
+
+def _start_and_number(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return place >> 32, (place & 0xFFFFFFFF) >> 1
+
+
+def _merged(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of the maximal ranges that sorted ranges cover; ranges that touch are joined."""
+    if not len(start):
+        return start, size
+    end = np.maximum.accumulate(start + size)
+    first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+    return start[first], end[np.append(first[1:], len(start)) - 1] - start[first]
+
+
+def _run_rows(filed: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Rows to be dealt out by ``filed``. Known repeats are only passed on, so they are spread evenly."""
+    known = (place & 1).astype(bool)
+    spread = mix((place ^ doc).view(np.uint64)).view(np.int64)
+    columns = [np.where(known, spread, filed), np.where(known, 0, content), doc, place]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_RUN_FIELDS)
+
+
+def _compared(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Runs with repeats among themselves settled, so that a frequent passage is sent once a batch."""
+    group, doc, start = rows["filed"] ^ rows["content"], rows["doc"], rows["start"]
     order = np.lexsort((start, doc, group))
     g, d, s = group[order], doc[order], start[order]
-    head = np.append(True, g[1:] != g[:-1]) if len(g) else np.zeros(0, dtype=bool)
+    head = np.append(True, g[1:] != g[:-1])[: len(g)]
     leader = np.maximum.accumulate(np.where(head, np.arange(len(g)), 0))
-    return order, (d != d[leader]) | (s != s[leader])
+    later = (d != d[leader]) | (s != s[leader])
+    return _run_rows(rows["filed"][order], rows["content"][order], d, _placed(s, rows["n"][order], later))
 
 
-def _runs_of_batches(length: int):
+def _runs_of_texts(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             found = []
             for first, data, bounds in byte_chunks(batch.column(1)):
-                part = string_runs(data, bounds, length)
+                part = string_runs(data, bounds, length, SEED_BYTES)
                 part["doc"] = keys[first + part["doc"]]
                 found.append(part)
-            rows = {name: np.concatenate([f[name] for f in found]) for name, _ in _RUN_FIELDS}
-            # Repeats inside the batch are settled here, so a frequent passage sends one run per batch.
-            order, later = _first_in_group(rows["content"], rows["doc"], rows["start"])
-            rows = {name: values[order] for name, values in rows.items()}
-            rows["filed"] = np.where(later, mix(rows["start"].view(np.uint64) ^ rows["doc"].view(np.uint64)).view(np.int64), rows["filed"])
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(rows[name]) for name, _ in _RUN_FIELDS), pa.array(later)], names=[*(n for n, _ in _RUN_FIELDS), "later"]
-            )
+            if found:
+                yield _compared({name: np.concatenate([f[name] for f in found]) for name in found[0]})
+
+    return runs
+
+
+def _finer_runs(length: int, seed_bytes: int):
+    """Of texts and their places: the open strings in runs by longer seeds, and the known repeats."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            none = np.zeros(0, dtype=np.int64)
+            pieces, docs, starts, known_docs, known = [], [none], [none], [none], [none]
+            for doc, body, of_text in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
+                place = np.sort(of_text.values.to_numpy())
+                repeats = (place & 1).astype(bool)
+                start, n = _merged(*_start_and_number(place[repeats]))
+                known.append(_placed(start, n, 1))
+                known_docs.append(np.full(len(start), doc))
+                start, n = _merged(*_start_and_number(place[~repeats]))
+                raw = body.as_py().encode() if len(start) else b""
+                pieces.extend(raw[a : a + k - 1 + length] for a, k in zip(start.tolist(), n.tolist()))
+                starts.append(start)
+                docs.append(np.full(len(start), doc))
+            passed = np.concatenate(known)
+            yield _run_rows(np.zeros_like(passed), np.zeros_like(passed), np.concatenate(known_docs), passed)
+            doc, start = np.concatenate(docs), np.concatenate(starts)
+            for first, data, bounds in byte_chunks(pa.array(pieces, type=pa.large_binary())):
+                part = string_runs(data, bounds, length, seed_bytes)
+                piece = first + part["doc"]
+                yield _compared({**part, "doc": doc[piece], "start": start[piece] + part["start"]})
 
     return runs
 
 
 def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of runs sorted by ``filed``, content, text and start: those that repeat an earlier one, and
-    those to be compared string by string because contents filed alike differ.
+    """Of runs sorted by ``filed``, content, text and place: the places that repeat an earlier one, and
+    those still open because contents filed alike differ.
 
     Memory holds one batch and one run, however many are filed alike."""
-    names = [name for name, _ in _RUN_FIELDS]
-    last = {name: np.zeros(0, dtype=np.int64) for name in names}  # the first run of the newest content
+    last = {name: np.zeros(0, dtype=np.int64) for name in _RUN_FIELDS}  # the first run of the newest content
     differs = False  # whether an earlier content is filed like it
     for batch in batches:
-        later = batch.column(len(names)).to_numpy(zero_copy_only=False)
-        own = {name: batch.column(i).to_numpy() for i, name in enumerate(names)}
-        yield _settled_rows({name: own[name][later] for name in names}, True)
-        rows = {name: np.concatenate([last[name], own[name][~later]]) for name in names}
-        filed, content = rows["filed"], rows["content"]
+        own = {name: batch.column(i).to_numpy() for i, name in enumerate(_RUN_FIELDS)}
+        known = (own["place"] & 1).astype(bool)
+        yield _places(own["doc"][known], own["place"][known])
+        rows = {name: np.concatenate([last[name], own[name][~known]]) for name in _RUN_FIELDS}
+        filed, content, doc, place = rows.values()
         if not len(filed):
             continue
         head = np.append(True, (filed[1:] != filed[:-1]) | (content[1:] != content[:-1]))
         leader = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
-        again = (rows["doc"] != rows["doc"][leader]) | (rows["start"] != rows["start"][leader])
-        yield _settled_rows({name: rows[name][again] for name in names}, True)
-        heads = {name: rows[name][head] for name in names}
+        again = (doc != doc[leader]) | (place != place[leader])
+        yield _places(doc[again], place[again] | 1)
+        heads = {name: rows[name][head] for name in _RUN_FIELDS}
         alike = heads["filed"][1:] == heads["filed"][:-1]
         several = np.append(differs, alike)
         several[:-1] |= alike
-        yield _settled_rows({name: heads[name][:-1][several[:-1]] for name in names}, False)
-        last, differs = {name: heads[name][-1:] for name in names}, bool(several[-1])
+        yield _places(heads["doc"][:-1][several[:-1]], heads["place"][:-1][several[:-1]])
+        last, differs = {name: heads[name][-1:] for name in _RUN_FIELDS}, bool(several[-1])
     if differs:
-        yield _settled_rows(last, False)
+        yield _places(last["doc"], last["place"])
 
 
-def _settled_rows(rows: dict[str, np.ndarray], settled: bool) -> pa.RecordBatch:
-    names = ["filed", "doc", "start", "n"]
-    return pa.RecordBatch.from_arrays(
-        [*(pa.array(rows[name]) for name in names), pa.array(np.full(len(rows["n"]), settled))], names=[*names, "settled"]
-    )
-
-
-def _strings_of_runs(length: int):
-    """Every string of the runs as a run of its own, filed under the hash of all its bytes."""
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc, start, n = (batch.column(i).to_numpy() for i in range(3))
-            for first, data, bounds in byte_chunks(batch.column(3)):
-                count = n[first : first + len(bounds) - 1]
-                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                at = np.repeat(bounds[:-1], count) + inner
-                hashes = HashedBytes(data, bounds).hashes(at, at + length).view(np.int64)
-                docs = np.repeat(doc[first : first + len(count)], count)
-                starts = np.repeat(start[first : first + len(count)], count) + inner
-                # As with runs, a frequent string is sent once per chunk.
-                order, later = _first_in_group(hashes, docs, starts)
-                hashes, docs, starts = hashes[order], docs[order], starts[order]
-                # The hash they are filed under says it all, so their content is left 0.
-                filed = np.where(later, mix(starts.view(np.uint64) ^ docs.view(np.uint64)).view(np.int64), hashes)
-                columns = [filed, np.zeros_like(hashes), docs, starts, np.ones(len(order), dtype=np.int64), later]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*(name for name, _ in _RUN_FIELDS), "later"])
-
-    return strings
+def _places(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place)], names=["row_key", "place"])
 
 
-_RUNS = "filed long, content long, doc long, start long, n long, later boolean"
+def _places_by_text(runs: DataFrame) -> DataFrame:
+    ordered = runs.repartition("filed").sortWithinPartitions("filed", "content", "doc", "place")
+    return ordered.mapInArrow(_settled, "row_key long, place long").groupBy("row_key").agg(F.collect_list("place").alias("places"))
 
 
-def _settle(runs: DataFrame) -> DataFrame:
-    ordered = runs.repartition("filed").sortWithinPartitions("filed", "content", "doc", "start")
-    return ordered.mapInArrow(_settled, "filed long, doc long, start long, n long, settled boolean")
+def repeated_places(texts: DataFrame, length: int) -> DataFrame:
+    """``row_key`` and ``places``: where each text (``row_key``, ``body``) repeats something earlier, as
+    numbers that hold a first string's start, how many follow, and a last bit that is 1 for repeats.
 
-
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
-    """``row_key`` and ``spans``: where each text repeats something earlier, as an array of first
-    string starts and numbers of strings. Texts without repeats have no row.
-
-    Earlier means a smaller key, or the same key and a smaller start. ``key`` is an integer that
-    identifies a text: rows with the same key must be equal, and do not repeat each other. Texts
-    without a key are neither searched nor changed."""
-    own = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).alias("body")).where("row_key is not null")
-    runs = own.mapInArrow(_runs_of_batches(length), _RUNS)
-    folder = fresh_dir(docs.sparkSession, "repeated-runs")
-    _settle(runs).write.parquet(folder)
-    settled = docs.sparkSession.read.parquet(folder)
-
-    @F.arrow_udf("array<binary>")
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        pieces = []
-        for body, of_text in zip(texts, runs):
-            raw = (body.as_py() or "").encode()
-            pieces.append([raw[r["start"] : r["start"] + r["n"] - 1 + length] for r in of_text.as_py()])
-        return pa.array(pieces, type=pa.list_(pa.binary()))
-
-    to_compare = settled.where("not settled").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    compared = (
-        own.join(to_compare, F.col("row_key") == F.col("doc"))
-        .select("doc", F.explode(F.arrays_zip("runs", cut("body", "runs").alias("bytes"))).alias("run"))
-        .select("doc", "run.runs.start", "run.runs.n", F.col("run").getField("bytes").alias("bytes"))
-        .mapInArrow(_strings_of_runs(length), _RUNS)
-    )
-    repeats = settled.unionByName(_settle(compared)).where("settled").select("doc", "start", "n")
-    return repeats.groupBy(F.col("doc").alias("row_key")).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-
-
-def removed_spans(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
-    """Sorted, maximal byte ranges (end exclusive) that the repeated strings cover."""
-    merged: list[list[int]] = []
-    for start, n in sorted((s["start"], s["n"]) for s in spans or ()):
-        end = start + n - 1 + length
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return [(a, b) for a, b in merged]
+    Every step joins the same texts by their key, so that Spark moves them once for all steps."""
+    found = _places_by_text(texts.mapInArrow(_runs_of_texts(length), _RUNS))
+    for seed_bytes in ((SEED_BYTES + length) // 2, length):
+        finer = texts.join(found, "row_key").select("row_key", "body", "places").mapInArrow(_finer_runs(length, seed_bytes), _RUNS)
+        found = _places_by_text(finer)
+    return found
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """``key``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes of every text.
 
-    Strings never cross texts and are judged on the texts as given. Null and empty texts keep
-    nothing and lose nothing. A cut may split a character, so what is kept stays binary."""
+    Earlier means a smaller key, or the same key and a smaller start. ``key`` is an integer that
+    identifies a text: rows with the same key must be equal, and do not repeat each other. Texts
+    without a key are neither searched nor changed. Strings never cross texts and are judged on
+    the texts as given. Null and empty texts keep nothing and lose nothing. A cut may split a
+    character, so what is kept stays binary."""
 
     @F.arrow_udf("struct<n_bytes: long, removed: array<struct<start: long, end: long>>, kept: binary>")
-    def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cleaned(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
-        for body, of_text in zip(texts, spans):
-            raw, at, kept = (body.as_py() or "").encode(), 0, []
-            removed = removed_spans(of_text.as_py(), length)
-            for start, end in removed:
-                kept.append(raw[at:start])
-                at = end
-            rows.append(
-                {"n_bytes": len(raw), "removed": [{"start": a, "end": b} for a, b in removed], "kept": b"".join([*kept, raw[at:]])}
-            )
+        for body, of_text in zip(texts, places):
+            raw, at, kept, removed = (body.as_py() or "").encode(), 0, [], []
+            if of_text.is_valid:
+                place = np.sort(of_text.values.to_numpy())
+                start, n = _start_and_number(place[(place & 1).astype(bool)])
+                for a, size in zip(*(part.tolist() for part in _merged(start, n - 1 + length))):
+                    removed.append({"start": a, "end": a + size})
+                    kept.append(raw[at:a])
+                    at = a + size
+            rows.append({"n_bytes": len(raw), "removed": removed, "kept": b"".join([*kept, raw[at:]])})
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         return pa.array(rows, type=pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())]))
 
     own = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).alias("body"))
+    keyed = own.where("row_key is not null")
+    searched = keyed.join(repeated_places(keyed, length), "row_key", "left").select("row_key", "body", "places")
     return (
-        own.join(repeated_spans(docs, key, text, length), "row_key", "left")
-        .select(F.col("row_key").alias(key), cleaned("body", "spans").alias("cleaned"))
+        searched.union(own.where("row_key is null").withColumn("places", F.lit(None).cast("array<long>")))
+        .select(F.col("row_key").alias(key), cleaned("body", "places").alias("cleaned"))
         .select(key, "cleaned.*")
     )

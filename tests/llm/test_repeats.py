@@ -66,8 +66,8 @@ def test_runs_filed_alike_are_settled_as_they_arrive():
         nonlocal taken
         for taken in range(1, 51):
             content = np.arange(100) // 2 + 50 * taken
-            columns = [np.full(100, 7), content, np.arange(100), np.zeros(100, dtype=np.int64), np.ones(100, dtype=np.int64)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([False] * 100)], names=[*"abcdef"])
+            columns = [np.full(100, 7), content, np.arange(100), np.full(100, 2)]  # one string each, at the start
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=[*"abcd"])
 
     rows = _settled(batches())
     sizes = [next(rows).num_rows for _ in range(3)]
