@@ -27,7 +27,7 @@ from linewise.operators.latest import GAME_KEY
 from linewise.operators.movement import FIELDS, changed
 from linewise.operators.players import newest_per_player_season
 from linewise.operators.sequences import previous_rows
-from linewise.session import fresh_dir
+from linewise.session import checkpoint_dir, fresh_dir
 from linewise.sources import tables
 
 # ---- team strength ---------------------------------------------------------------------
@@ -116,7 +116,9 @@ def fit_strength_ratings(market: DataFrame, penalty: float = RATING_PENALTY) ->
 
 def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One strength rating per team so that paired ratings explain no-vig home probabilities."""
-    market = market_home_probabilities(tables.games(spark, root), tables.odds(spark, root)).persist()
+    # Fitting and counting both read these rows; a checkpoint outlives this call without holding memory.
+    checkpoint_dir(spark)
+    market = market_home_probabilities(tables.games(spark, root), tables.odds(spark, root)).checkpoint()
     ratings = fit_strength_ratings(market)
     appearances = (
         market.select("sport", F.col("home").alias("team"))
@@ -214,6 +216,7 @@ STANDOUT_Z = 2.0
 
 def total_line_model(spark: SparkSession, root: str) -> DataFrame:
     """Expected total per game from its teams and month; flags totals far from expectation."""
+    checkpoint_dir(spark)
     board = boards.odds_board(tables.games(spark, root), tables.live_odds(spark, root))
     data = board.filter(F.col("over_under").isNotNull()).select(
         "sport",
@@ -226,7 +229,7 @@ def total_line_model(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws(
             "|", "sport", F.month(F.coalesce(F.col("game_date"), F.to_date("updated_at"))).cast("string")
         ).alias("month_key"),
-    ).persist()
+    ).checkpoint()
     keys = ["home_key", "away_key", "month_key"]
     stages = [
         StringIndexer(inputCol=k, outputCol=f"{k}_i", handleInvalid="keep", stringOrderType="alphabetAsc")
