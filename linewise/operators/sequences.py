@@ -36,31 +36,29 @@ def previous_rows(
     ``segment`` must be non-decreasing in ``order``; the default is the day of ``updated_at``.
     """
     seg = "_seg"
-    seg_expr = segment if segment is not None else day_segment()
-    base = df.withColumn(seg, seg_expr)
+    base = df.withColumn(seg, segment if segment is not None else day_segment())
     carried = list(dict.fromkeys(list(carry) + list(order)))
 
     within = Window.partitionBy(*keys, seg).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    with_lag = base.withColumn("_pos", F.row_number().over(within))
-    for c in carried:
-        with_lag = with_lag.withColumn(prefix + c, F.lag(c).over(within))
-
-    # Last row of every (key, segment), then the previous non-empty segment's last row.
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary = base.groupBy(*keys, seg).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carried]), order_struct).alias("_last")
+    with_lag = base.select(
+        "*",
+        *[F.lag(c).over(within).alias(prefix + c) for c in carried],
+        F.row_number().over(within).alias("_pos"),
+        F.lead(F.lit(True)).over(within).isNull().alias("_ends"),
     )
-    seg_w = Window.partitionBy(*keys).orderBy(seg)
-    borders = summary.withColumn("_before", F.lag("_last").over(seg_w)).select(*keys, seg, "_before")
-
-    firsts = with_lag.filter(F.col("_pos") == 1).drop(*[prefix + c for c in carried])
-    firsts = firsts.join(borders, [*keys, seg], "left")
-    for c in carried:
-        firsts = firsts.withColumn(prefix + c, F.col("_before")[c])
-    firsts = firsts.drop("_before")
 
-    rest = with_lag.filter(F.col("_pos") > 1)
-    return rest.unionByName(firsts.select(*rest.columns)).drop(seg, "_pos")
+    # The last row of every (key, segment) is what the next segment of the key begins after. The
+    # rows already lie by key and segment, so only these last rows move again.
+    last = with_lag.filter("_ends").select(*keys, seg, F.struct(*carried).alias("_last"))
+    # The keys are one struct here, so that the join's filter on them stays above and both uses of
+    # ``with_lag`` share one shuffle.
+    before = F.lag("_last").over(Window.partitionBy(F.struct(*keys)).orderBy(seg))
+    borders = last.select(*keys, seg, before.alias("_before")).filter(F.col("_before").isNotNull())
+    joined = with_lag.join(borders, [*keys, seg], "left")
+    previous = [
+        F.when(F.col("_pos") == 1, F.col("_before")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carried
+    ]
+    return joined.select(*df.columns, *previous)
 
 
 def prior_maximum(

@@ -6,12 +6,12 @@ Snapshots of a game are its odds rows with the same ``(sport, game_id)``, ordere
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import columns as C
 from linewise.operators import movement
-from linewise.operators.sequences import day_segment, previous_rows, prior_maximum
+from linewise.operators.sequences import day_segment, previous_rows
 from linewise.operators.latest import GAME_KEY
 from linewise.sources import tables
 
@@ -230,36 +230,71 @@ STEAM_FIELDS = [
 ]
 
 
-def steam_events(odds: DataFrame, window_minutes: int) -> DataFrame:
-    """Per provider, each change of a compared field against that provider's previous
-    snapshot of the game, with its direction, size, time and episode.
+def steam_episodes(odds: DataFrame, window_minutes: int) -> DataFrame:
+    """One row per episode and provider: its first and last change, their number and sum.
 
+    A change is that of a compared field against the provider's previous snapshot of the game.
     An episode is a run of changes of one field in one direction, each within
     ``window_minutes`` of the one before, named by its first time. So two providers in one
-    episode have moved within that time of each other, wherever the clock stood."""
+    episode have moved within that time of each other, wherever the clock stood.
+
+    Episodes are found within each day and joined across midnight afterwards, so that a
+    much-quoted game does not end up in one task and the changes move once."""
     keys = [*GAME_KEY, "provider"]
     carry = ["id", "updated_at"] + [c for _, c in STEAM_FIELDS]
-    pairs = previous_rows(odds.select(*keys, *carry), keys, ["updated_at", "id"], carry)
-    events = None
-    for label, c in STEAM_FIELDS:
-        delta = (F.col(c) - F.col(f"prev_{c}")).cast("double")
-        part = pairs.filter(F.col(c).isNotNull() & F.col(f"prev_{c}").isNotNull() & (delta != 0)).select(
-            *keys,
-            F.lit(label).alias("field"),
-            F.when(delta > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"),
-            delta.alias("delta"),
-            F.col("updated_at").alias("at"),
-        )
-        events = part if events is None else events.unionByName(part)
+    named = odds.filter("sport is not null and game_id is not null").select(*keys, *carry)
+    pairs = previous_rows(named, keys, ["updated_at", "id"], carry)
+    deltas = F.array(
+        *[
+            F.struct(F.lit(label).alias("field"), (F.col(c) - F.col(f"prev_{c}")).cast("double").alias("delta"))
+            for label, c in STEAM_FIELDS
+        ]
+    )
+    changes = (
+        pairs.filter("updated_at is not null")
+        .select(*keys, F.col("updated_at").alias("at"), F.inline(F.filter(deltas, lambda d: d["delta"] != 0)))
+        .withColumn("direction", F.when(F.col("delta") > 0, F.lit("up")).otherwise(F.lit("down")))
+        .withColumn("day", day_segment("at"))
+    )
     line = [*GAME_KEY, "field", "direction"]
-    times = previous_rows(events.select(*line, "at").distinct(), line, ["at"], ["at"], day_segment("at"))
-    gap = F.unix_seconds("at") - F.unix_seconds("prev_at")
-    begins = times.withColumn("begin", F.when(F.coalesce(gap > 60 * window_minutes, F.lit(True)), F.col("at")))
-    episodes = prior_maximum(begins, line, "at", "begin", day_segment("at"), out="earlier").select(
-        *line, "at", F.coalesce("begin", "earlier").alias("episode")
+
+    def apart(earlier: F.Column, later: F.Column) -> F.Column:
+        return F.coalesce(F.unix_seconds(later) - F.unix_seconds(earlier) > 60 * window_minutes, F.lit(True))
+
+    in_day = Window.partitionBy(*line, "day").orderBy("at")
+    begins = changes.withColumn("begin", F.when(apart(F.lag("at").over(in_day), F.col("at")), F.col("at")))
+    found = begins.withColumn("begin", F.max("begin").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = found.groupBy(*line, "day", "begin", "provider").agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.count(F.lit(1)).alias("changes"),
+        F.sum("delta").alias("net_move"),
+    )
+
+    # A day's first episode goes on from the day before if the changes lie close enough.
+    by_day = Window.partitionBy(*line).orderBy("day")
+    days = parts.groupBy(*line, "day").agg(
+        F.min("first_at").alias("day_from"), F.max("last_at").alias("day_to"), F.max("begin").alias("latest")
+    )
+    days = days.withColumn("goes_on", ~apart(F.lag("day_to").over(by_day), F.col("day_from")))
+    days = days.withColumn("latest", F.when(~F.col("goes_on") | (F.col("latest") > F.col("day_from")), F.col("latest")))
+    earlier = F.max("latest").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    resumed = days.withColumn("resumed", earlier).filter("goes_on").select(*line, "day", "day_from", "resumed")
+    episodes = parts.join(resumed, [*line, "day"], "left").withColumn(
+        "episode", F.when(F.col("begin") == F.col("day_from"), F.col("resumed")).otherwise(F.col("begin"))
+    )
+    # Dealt out by episode, so that all that is asked of whole episodes needs no further move.
+    return (
+        episodes.select(*line, "episode", "provider", "first_at", "last_at", "changes", "net_move")
+        .repartition(*line, "episode")
+        .groupBy(*line, "episode", "provider")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("changes").alias("changes"),
+            F.sum("net_move").alias("net_move"),
+        )
     )
-    # The time is part of the key, so a much-quoted game does not end up in one task.
-    return events.join(episodes, [*line, "at"])
 
 
 def steam_moves(
@@ -269,18 +304,18 @@ def steam_moves(
 
     Each provider's own snapshots of a game are paired with the one before (per field, a
     change needs both values non-null and different). An episode of such changes (see
-    ``steam_events``) with at least ``min_providers`` distinct providers is a steam move;
+    ``steam_episodes``) with at least ``min_providers`` distinct providers is a steam move;
     ``window_start`` is the time of its first change. ``leader`` is the provider
     whose change came first (ties to the first name), ``follow_seconds`` the time from the
     first to the last change, ``net_move`` the sum of the changes.
     """
-    events = steam_events(tables.odds(spark, root), window_minutes)
-    grouped = events.groupBy(*GAME_KEY, "field", "direction", "episode").agg(
-        F.countDistinct("provider").alias("providers"),
-        F.count(F.lit(1)).alias("changes"),
-        F.sum("delta").alias("net_move"),
-        F.min_by("provider", F.struct("at", "provider")).alias("leader"),
-        (F.unix_seconds(F.max("at")) - F.unix_seconds(F.min("at"))).alias("follow_seconds"),
+    episodes = steam_episodes(tables.odds(spark, root), window_minutes)
+    grouped = episodes.groupBy(*GAME_KEY, "field", "direction", "episode").agg(
+        F.count("provider").alias("providers"),
+        F.sum("changes").alias("changes"),
+        F.sum("net_move").alias("net_move"),
+        F.min_by("provider", F.struct("first_at", "provider")).alias("leader"),
+        (F.unix_seconds(F.max("last_at")) - F.unix_seconds(F.min("first_at"))).alias("follow_seconds"),
     )
     return grouped.filter(F.col("providers") >= min_providers).select(
         *GAME_KEY,
@@ -336,15 +371,15 @@ def provider_lead_lag(
     follower's first change in the episode minus the leader's first change. One row per
     (sport, leader, follower): moves led, and the mean and longest lag in seconds.
     """
-    events = steam_events(tables.odds(spark, root), window_minutes)
-    group = [*GAME_KEY, "field", "direction", "episode"]
-    firsts = events.groupBy(*group, "provider").agg(F.min("at").alias("first_at"))
-    moves = firsts.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("providers"),
-        F.min_by("provider", F.struct("first_at", "provider")).alias("leader"),
-        F.min("first_at").alias("lead_at"),
-    ).filter(F.col("providers") >= min_providers)
-    follows = firsts.join(moves, group).filter(F.col("provider") != F.col("leader"))
+    moves = steam_episodes(tables.odds(spark, root), window_minutes)
+    episode = Window.partitionBy(*GAME_KEY, "field", "direction", "episode")
+    follows = (
+        moves.withColumn("providers", F.count(F.lit(1)).over(episode))
+        .withColumn("lead", F.min(F.struct("first_at", "provider")).over(episode))
+        .filter(F.col("providers") >= min_providers)
+        .select("sport", "provider", "first_at", F.col("lead.provider").alias("leader"), F.col("lead.first_at").alias("lead_at"))
+        .filter(F.col("provider") != F.col("leader"))
+    )
     lag = (F.unix_seconds("first_at") - F.unix_seconds("lead_at")).cast("long")
     return follows.groupBy("sport", "leader", F.col("provider").alias("follower")).agg(
         F.count(F.lit(1)).alias("moves"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linewise import schemas
 from linewise.operators import latest, movement, players, ranking, sequences
-from linewise.plans import model_jobs
+from linewise.plans import model_jobs, movement_jobs
 
 T0 = dt.datetime(2025, 9, 1)
 ODDS_DDL = (
@@ -248,3 +248,42 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     assert rows(movement.opening_closing_lines(base)) == rows(movement.opening_closing_lines(spread))
     ordered = [F.col("updated_at").desc(), F.col("id").desc()]
     assert rows(ranking.global_position(base, ordered)) == rows(ranking.global_position(spread, ordered))
+
+
+def test_steam_episodes_go_on_past_midnight_and_move_the_history_once(spark, tmp_path):
+    rng = random.Random(3)
+    start = dt.datetime(2025, 1, 1, 22)
+    rows = [
+        (i, "NFL", f"g{i % 2}", "ABC"[rng.randrange(3)], rng.randrange(40, 44) / 1.0, start + dt.timedelta(minutes=rng.randrange(3000)))
+        for i in range(1500)
+    ]
+    made = spark.createDataFrame(rows, "id long, sport string, game_id string, provider string, over_under double, updated_at timestamp")
+    made.withColumns({"moneyline_home": F.lit(None).cast("int"), "moneyline_away": F.lit(None).cast("int")}).write.parquet(str(tmp_path / "odds"))
+    odds = spark.read.parquet(str(tmp_path / "odds"))
+    episodes = movement_jobs.steam_episodes(odds, 30)
+
+    before, changes = {}, {}
+    for _, _, game, provider, total, at in sorted(rows, key=lambda r: (r[5], r[0])):
+        delta = total - before.get((game, provider), total)
+        before[game, provider] = total
+        if delta:
+            changes.setdefault((game, "up" if delta > 0 else "down"), []).append((at, provider, delta))
+    expected = {}
+    for line, found in changes.items():
+        episode = last = None
+        for at, provider, delta in found:
+            if last is None or at - last > dt.timedelta(minutes=30):
+                episode = at
+            last = at
+            first, _, n, total = expected.get((*line, episode, provider), (at, at, 0, 0.0))
+            expected[(*line, episode, provider)] = (first, at, n + 1, total + delta)
+    got = {(r.game_id, r.direction, r.episode, r.provider): (r.first_at, r.last_at, r.changes, r.net_move) for r in episodes.collect()}
+    assert got == expected
+    assert any(last.date() > episode.date() for (_, _, episode, _), (_, last, *_) in got.items())
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = movement_jobs.steam_episodes(odds, 30)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1
