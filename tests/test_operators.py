@@ -287,3 +287,26 @@ def test_steam_episodes_go_on_past_midnight_and_move_the_history_once(spark, tmp
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan") == 1
+
+
+def test_neighbours_among_many_cells_and_copies(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(players, "CELL_SIZE", 20)
+    at = np.random.default_rng(5).normal(size=(800, 4)).round(1)
+    names = [f"p{i:03d}" for i in range(800)]
+    # 20,000 players share one profile; comparing them with each other would be 400 million pairs.
+    copies = spark.range(20_000).select(
+        F.lit(2).alias("year"), F.format_string("c%05d", "id").alias("player_name"), *[F.lit(0.0).alias(c) for c in "abcd"]
+    )
+    points = spark.createDataFrame([(1, n, *map(float, p)) for n, p in zip(names, at)], copies.schema).unionByName(copies)
+    found: dict = {}
+    for r in players.nearest_neighbours(points, "year", "player_name", list("abcd"), 3).collect():
+        found.setdefault((r.year, r.player_name), {})[r.rank] = (r.other_name, r.distance)
+    assert len(found) == 20_800
+    for i, name in enumerate(names):
+        squares = [sum(x * x for x in row) for row in at[i] - at]
+        best = sorted((math.sqrt(d), n) for d, n in zip(squares, names) if n != name)[:3]
+        assert [found[1, name][rank] for rank in (1, 2, 3)] == [(n, pytest.approx(d)) for d, n in best]
+    assert [found[2, "c00001"][rank] for rank in (1, 2, 3)] == [("c00000", 0.0), ("c00002", 0.0), ("c00003", 0.0)]
+    assert found[2, "c19999"][3] == ("c00002", 0.0)
