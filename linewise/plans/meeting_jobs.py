@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import columns as C
 from linewise.operators.latest import GAME_KEY
-from linewise.operators.meetings import attach_meetings, closing_snapshots, last_snapshot
+from linewise.operators.meetings import attach_meetings, closing_snapshots, last_snapshot, snapshots_around
 from linewise.operators.weekly_ratings import DRIFT, weekly_ratings
 from linewise.plans.feed_jobs import pitcher_changes
 from linewise.schemas import ODDS_COLUMNS
@@ -253,23 +253,14 @@ def pitcher_change_line_impact(spark: SparkSession, root: str) -> DataFrame:
         .select("meeting_id", "updated_at", "id", "fair_home")
     )
     key = ["game_id", "side", "to_seq"]
-    earlier = F.col("updated_at") < F.col("changed_at")
-    moves = (
-        changes.select(*key, "meeting_id", "changed_at")
-        .join(priced, "meeting_id")
-        .groupBy(*key)
-        .agg(
-            last_snapshot("fair_home", where=earlier).alias("before"),
-            last_snapshot("fair_home", where=~earlier).alias("closing"),
-        )
-    )
+    moves = snapshots_around(changes.select(*key, "meeting_id", "changed_at"), priced, "changed_at")
 
     def of_side(snapshot: str) -> Column:
         p = F.col(f"{snapshot}.fair_home")
         return F.when(F.col("side") == "home", p).otherwise(1 - p).alias(f"p_{snapshot}")
 
     return (
-        changes.join(moves, key, "left")
+        changes.join(moves.drop("meeting_id", "changed_at").dropDuplicates(key), key, "left")
         .select(*key, "changed_at", "meeting_id", of_side("before"), of_side("closing"))
         .withColumn("shift", F.col("p_closing") - F.col("p_before"))
     )

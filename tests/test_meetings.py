@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from linewise.operators.meetings import attach_meetings
+from linewise.operators.meetings import attach_meetings, snapshots_around
 from linewise.operators.weekly_ratings import fit_weeks
 from linewise.plans import meeting_jobs
 from linewise.plans.feed_jobs import pitcher_changes
@@ -110,3 +110,17 @@ def test_pitcher_changes_are_set_against_the_lines_around_them(spark, odd_root):
                 assert value == pytest.approx(p if row.side == "home" else 1 - p)
                 compared += 1
     assert compared > 0
+
+
+def test_snapshots_around_many_moments_of_one_meeting(spark):
+    # 30,000 moments and as many snapshots: 900 million pairs, if they were all compared.
+    n = 30_000
+    moments = spark.range(n).selectExpr("id as row", "7L as meeting_id", "timestamp_seconds(id * 10) as asked_at")
+    snapshots = spark.range(n).selectExpr("7L as meeting_id", "timestamp_seconds(id * 10) as updated_at", "id", "id / 2 as p")
+    got = snapshots_around(moments, snapshots, "asked_at").toPandas().sort_values("row")
+    assert got["row"].tolist() == list(range(n))
+    assert [b and b["id"] for b in got["before"]] == [None, *range(n - 1)]
+    assert {c["id"] for c in got["closing"]} == {n - 1}
+    late = spark.sql("select 1L as row, 7L as meeting_id, timestamp_seconds(1000000) as asked_at")
+    (row,) = snapshots_around(late, snapshots, "asked_at").collect()
+    assert row.before.id == n - 1 and row.closing is None
