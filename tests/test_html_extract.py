@@ -1,5 +1,7 @@
 """The HTML extractor on small hand-written pages (all markup and names are made up)."""
 
+import pyarrow as pa
+
 from linewise.functions import html_extract as H
 
 PAGE = """
@@ -105,3 +107,13 @@ def test_tokenizer_edge_cases():
     assert tables[0]["rows"][0]["pitcher"] == ""
     doc = H.parse("<p title='x &quot;y&quot;'>t</p>")
     assert H.select_one(doc, "p").attrs["title"] == 'x "y"'
+
+
+def test_few_pages_are_held_at_once():
+    columns = {"run_id": [1] * 100, "feed": ["leaderboard"] * 100, "payload_id": range(100), "fetched_at": [0] * 100}
+    body = ["<table><tbody><tr><td>1</td></tr></tbody></table>"] * 100
+    batch = pa.RecordBatch.from_pydict({**columns, "body": body})
+    for read in (H.sportsbook_batches, H.leaderboard_batches):
+        parts = list(read([batch]))
+        assert max(part.num_rows for part in parts) <= H.PAGES_AT_ONCE
+        assert [i for part in parts for i in part.column("payload_id").to_pylist()] == list(range(100))
