@@ -104,6 +104,14 @@ def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_marked_articles_are_compared_with_the_neighbour(spark):
+    page = "<body><p>Site</p><article><h1>News {0}</h1><p>Free to copy</p></article><article><p>Most read</p></article><p>Page {0}</p>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)] + [(9, "http://b.example/", page.format(9))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["main_text"] for r in extract_main_text(pages).collect()}
+    assert found == {**{i: f"News {i} Free to copy" for i in range(6)}, 9: "News 9 Free to copy Most read"}
+
+
 def test_stored_articles_are_whole(spark, small_root):
     pages = spark.read.parquet(f"{small_root}/pages.parquet")
     found = {r["page_id"]: r["main_text"] for r in extract_main_text(pages).collect()}
