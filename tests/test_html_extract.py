@@ -117,3 +117,12 @@ def test_few_pages_are_held_at_once():
         parts = list(read([batch]))
         assert max(part.num_rows for part in parts) <= H.PAGES_AT_ONCE
         assert [i for part in parts for i in part.column("payload_id").to_pylist()] == list(range(100))
+
+
+def test_repeated_attributes_are_read_once(monkeypatch):
+    read = []
+    attributes = H._attrs
+    monkeypatch.setattr(H, "_attrs", lambda text: read.append(text) or attributes(text))
+    doc = H.parse("<table class='a'>" + "<tr><td class='b'>1</td><td class='c'/></tr>" * 50 + "</table>")
+    assert len(H.select(doc, "td.b")) == len(H.select(doc, "tr td.c")) == 50
+    assert len(read) == len(set(read)) == 4
