@@ -126,3 +126,25 @@ def test_repeated_attributes_are_read_once(monkeypatch):
     doc = H.parse("<table class='a'>" + "<tr><td class='b'>1</td><td class='c'/></tr>" * 50 + "</table>")
     assert len(H.select(doc, "td.b")) == len(H.select(doc, "tr td.c")) == 50
     assert len(read) == len(set(read)) == 4
+
+
+def test_an_element_of_plain_text_is_read_in_one_step(monkeypatch):
+    searches = []
+
+    class Counted:
+        def search(self, text, pos, token=H._TOKEN):
+            searches.append(pos)
+            return token.search(text, pos)
+
+    monkeypatch.setattr(H, "_TOKEN", Counted())
+    doc = H.parse("<table>" + "<tr>" + "<td>1 &lt; 2</td>" * 100 + "</tr></table>")
+    assert [cell.text() for cell in H.select(doc, "td")] == ["1 < 2"] * 100
+    assert len(searches) < 110
+
+
+def test_elements_of_plain_text_keep_their_place():
+    doc = H.parse("<tr><td>a<td>b</td>c<td>d</TD>e<p>f</p><br>g</br><i/>h</i><script>1 &lt; 2</script><td></td></tr>")
+    assert [cell.text() for cell in H.select(doc, "td")] == ["a", "b", "d", ""]
+    assert H.select_one(doc, "tr").text() == "abcdefgh"
+    assert H.select_one(doc, "i").text() == ""
+    assert H.select_one(doc, "script").children == ["1 &lt; 2"]

@@ -218,6 +218,21 @@ def test_stream_player_upsert_skips_redeliveries(spark, tmp_path):
     assert {r.feed: r.documents for r in health.collect()} == {"leaderboard": 2, "scoreboard": 1}
 
 
+def test_applied_documents_are_left_out_without_moving_the_others(spark):
+    rows = [(1, "leaderboard", i, dt.datetime(2025, 7, 1), "page") for i in (1, 2, 2, 3, 3, 70_000)]
+    docs = spark.createDataFrame(rows, schemas.PAYLOADS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than are broadcast
+    try:
+        left = jobs.not_applied(docs, docs.where("payload_id in (2, 70000)"))
+        assert left.columns == docs.columns
+        assert sorted(r.payload_id for r in left.collect()) == [1, 3, 3]
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_batch_table_ignores_failed_attempts_and_skips_replays(spark, tmp_path):
     from linewise.streaming.state import BatchTable
 
